@@ -32,13 +32,15 @@ def _sort_key(row):
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            out.append((0, 0))
+        elif isinstance(v, bool):
+            out.append((1, int(v)))
+        elif isinstance(v, int):
+            out.append((1, v))
         elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
-        elif isinstance(v, (int, bool)):
-            out.append((1, f"{float(v):.6e}"))
+            out.append((1, float(f"{v:.7e}")))
         else:
-            out.append((2, str(v)))
+            out.append((2 if not isinstance(v, tuple) else 3, str(v)))
     return out
 
 
