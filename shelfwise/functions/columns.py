@@ -32,3 +32,14 @@ def sum_or_zero(c: Column | str) -> Column:
 
 def empty_to_null(c: Column | str) -> Column:
     return F.nullif(col_of(c), F.lit(""))
+
+
+def smallest_first(*cols: str) -> list[Column]:
+    """Struct fields that order rows by ``cols`` ascending with nulls after every value.
+
+    For ``min_by``/``max_by`` keys: a null is not the smallest value of a column.
+    """
+    out = []
+    for c in cols:
+        out += [F.col(c).isNull(), F.col(c)]
+    return out

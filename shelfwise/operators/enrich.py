@@ -34,8 +34,8 @@ ENRICHED_COLUMNS = [
 
 
 def series_window(*tiebreak: str) -> Window:
-    """One store-product series in week order; ``tiebreak`` orders repeated weeks."""
-    return Window.partitionBy("store", "upc").orderBy("week", *tiebreak)
+    """One store-product series in week order; ``tiebreak`` orders repeated weeks (nulls last)."""
+    return Window.partitionBy("store", "upc").orderBy("week", *[F.col(c).asc_nulls_last() for c in tiebreak])
 
 
 def join_calendar(panel: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ ROLLING_SIZES = (4, 8, 12)
 
 
 def series_order() -> Window:
-    return Window.partitionBy("store", "upc").orderBy("week", "units_sold", "unit_price")
+    """A store-product series in week order; repeated weeks by units, then price, nulls last."""
+    return Window.partitionBy("store", "upc").orderBy(
+        "week", F.col("units_sold").asc_nulls_last(), F.col("unit_price").asc_nulls_last())
 
 
 def lag_features(df: DataFrame, lags=LAGS, col: str = "units_sold") -> DataFrame:

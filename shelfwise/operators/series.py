@@ -11,23 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import smallest_first
+
 SERIES_COLUMNS = ["upc", "week", "store", "unit_price", "unit_cost", "margin_pct", "units_sold"]
 
 
 def product_week_series(panel: DataFrame) -> DataFrame:
     """One row per ``(upc, week)``: the lowest store's row, then the smallest units and unit price."""
     rest = ["store", "unit_price", "unit_cost", "margin_pct", "units_sold"]
-    picked = panel.groupBy("upc", "week").agg(F.min_by(
-        F.struct(*rest), F.struct("store", "units_sold", "unit_price", "unit_cost", "margin_pct")).alias("r"))
+    key = F.struct(*smallest_first("store", "units_sold", "unit_price", "unit_cost", "margin_pct"))
+    picked = panel.groupBy("upc", "week").agg(F.min_by(F.struct(*rest), key).alias("r"))
     return picked.select("upc", "week", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
 def latest_state(panel: DataFrame, extra: tuple[str, ...] = ("promo_code",)) -> DataFrame:
     """Each product's most recent row: latest week, then lowest store, smallest units and price."""
     rest = ["week", "store", "unit_price", "unit_cost", "margin_pct", "units_sold", *extra]
-    picked = panel.groupBy("upc").agg(F.min_by(
-        F.struct(*rest), F.struct(-F.col("week"), F.col("store"), F.col("units_sold"), F.col("unit_price"),
-                                  F.col("unit_cost"), F.col("margin_pct"))).alias("r"))
+    key = F.struct(-F.col("week"), *smallest_first("store", "units_sold", "unit_price", "unit_cost", "margin_pct"))
+    picked = panel.groupBy("upc").agg(F.min_by(F.struct(*rest), key).alias("r"))
     return picked.select("upc", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 

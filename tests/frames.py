@@ -38,7 +38,7 @@ def _sort_key(row):
         elif isinstance(v, int):
             out.append((1, v))
         elif isinstance(v, float):
-            out.append((1, float(f"{v:.7e}")))
+            out.append((1, int(v) if v.is_integer() and abs(v) < 2 ** 53 else float(f"{v:.7e}")))
         else:
             out.append((2 if not isinstance(v, tuple) else 3, str(v)))
     return out
