@@ -3,9 +3,10 @@
 A backtest is a recurrence: each week's price depends on the previous
 computed price (and, for the rule policy, on the previous predicted units),
 so no window function expresses it. Products are independent, so Spark
-shuffles the product-week series by product once and each product's weeks
-are walked in order by a short loop inside ``applyInPandas``. A group is one
-product's series, which holds at most one row per calendar week. (A fold with
+shuffles the product-week series once into groups of a bounded number of
+products, and inside ``applyInPandas`` a loop over week positions advances
+all products of a group at once with NumPy. A product's series holds at most
+one row per calendar week. (A fold with
 Spark's ``aggregate`` over a collected array expresses the same recurrence,
 but higher-order functions are interpreted and copy the growing output
 array at every step, which measured several times slower.)
@@ -43,43 +44,78 @@ WALK_SCHEMA = ("upc long, week long, original_price double, price double, change
 
 MODEL_INPUTS = ["intercept", "price_coef", "change_coef"]
 
+# Products walked together in one pandas group; the number of groups grows with the catalogue.
+PRODUCTS_PER_GROUP = 500
 
-def _clip(x: float, bounds) -> float:
-    return min(max(x, bounds[0]), bounds[1])
 
+class _Grid:
+    """One group's rows as product x week-position matrices (rows sorted by product, week)."""
 
-def _walk_frame(pdf: pd.DataFrame, prices: np.ndarray, changes: np.ndarray, preds: np.ndarray) -> pd.DataFrame:
+    def __init__(self, pdf: pd.DataFrame):
+        self.pdf = pdf
+        self.row, uniq = pd.factorize(pdf["upc"], sort=True)
+        self.pos = pdf.groupby("upc", sort=True).cumcount().to_numpy()
+        self.shape = (len(uniq), int(self.pos.max()) + 1 if len(pdf) else 0)
+
+    def matrix(self, col: str) -> np.ndarray:
+        out = np.full(self.shape, np.nan)
+        out[self.row, self.pos] = self.pdf[col].to_numpy(dtype=float)
+        return out
+
+    def first(self, col: str) -> np.ndarray:
+        return self.matrix(col)[:, 0]
+
+    def rows(self, m: np.ndarray) -> np.ndarray:
+        return m[self.row, self.pos]
+
+
+def _walk_frame(grid: _Grid, prices: np.ndarray, changes: np.ndarray, preds: np.ndarray) -> pd.DataFrame:
+    pdf = grid.pdf
+    price, change, pred = grid.rows(prices), grid.rows(changes), grid.rows(preds)
     unit_cost = pdf["unit_cost"].to_numpy(dtype=float)
-    cost = np.where(np.isnan(unit_cost), DEFAULT_COST_SHARE * prices, unit_cost)
+    cost = np.where(np.isnan(unit_cost), DEFAULT_COST_SHARE * price, unit_cost)
     return pd.DataFrame({
         "upc": pdf["upc"].to_numpy(), "week": pdf["week"].to_numpy(),
-        "original_price": pdf["unit_price"].to_numpy(dtype=float), "price": prices, "change": changes,
-        "pred_units": preds, "pred_revenue": prices * preds, "pred_profit": (prices - cost) * preds,
-        "cost": cost,
+        "original_price": pdf["unit_price"].to_numpy(dtype=float), "price": price, "change": change,
+        "pred_units": pred, "pred_revenue": price * pred, "pred_profit": (price - cost) * pred, "cost": cost,
     })
 
 
-def _demand(a: float, b: float, c: float, price: float, change: float) -> float:
-    return max(0.0, a + b * price + c * change)
+def _coefficients(grid: _Grid) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    a, b, c = (grid.first(k) for k in MODEL_INPUTS)
+    return a, b, np.where(np.isnan(c), 0.0, c)
+
+
+def _clip(x: np.ndarray, bounds) -> np.ndarray:
+    return np.minimum(np.maximum(x, bounds[0]), bounds[1])
+
+
+def _demand(a, b, c, price, change):
+    return np.maximum(0.0, a + b * price + c * change)
 
 
-def _coefficients(pdf: pd.DataFrame) -> tuple[float, float, float]:
-    a, b, c = (float(pdf[k].iloc[0]) if pdf[k].iloc[0] is not None else float("nan") for k in MODEL_INPUTS)
-    return a, b, (0.0 if np.isnan(c) else c)
+def _group_count(models: DataFrame, per_group: int = PRODUCTS_PER_GROUP) -> int:
+    """Number of walk groups: enough that none holds more than ``per_group`` products."""
+    return max(1, math.ceil(models.select("upc").distinct().count() / per_group))
 
 
 def _walk(series: DataFrame, models: DataFrame, kernel, extra: list[str] | None = None) -> DataFrame:
-    """Run ``kernel(pdf)`` on each product's week-ordered rows joined to its model.
+    """Run ``kernel(grid)`` on groups of products, each product's rows in week order.
 
-    Groups are products; a group holds at most one row per calendar week.
+    Products are hashed into groups of bounded size; a product's series holds
+    at most one row per calendar week, so a group is bounded by
+    ``PRODUCTS_PER_GROUP`` times the calendar length.
     """
     cols = ["upc", "week", "unit_price", "unit_cost", *(extra or [])]
     rows = series.select(*cols).join(models.select("upc", *MODEL_INPUTS), "upc", "inner")
+    groups = _group_count(models)
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64("upc"), F.lit(groups)))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return kernel(pdf.sort_values("week", kind="stable").reset_index(drop=True))
+        pdf = pdf.sort_values(["upc", "week"], kind="stable").reset_index(drop=True)
+        return kernel(_Grid(pdf))
 
-    return rows.groupBy("upc").applyInPandas(run, WALK_SCHEMA)
+    return rows.groupBy("_group").applyInPandas(run, WALK_SCHEMA)
 
 
 def backtest_rule(series: DataFrame, models: DataFrame, threshold: Column | None = None,
@@ -94,20 +130,19 @@ def backtest_rule(series: DataFrame, models: DataFrame, threshold: Column | None
     thr = threshold if threshold is not None else F.avg(F.col("units_sold").cast("double"))
     series = series.join(series.groupBy("upc").agg(thr.alias("threshold")), "upc")
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, c = _coefficients(pdf)
-        t = float(pdf["threshold"].iloc[0])
-        start = pdf["unit_price"].to_numpy(dtype=float)
-        n = len(pdf)
-        prices, changes, preds = np.empty(n), np.empty(n), np.empty(n)
-        for i in range(n):
+    def kernel(grid: _Grid) -> pd.DataFrame:
+        a, b, c = _coefficients(grid)
+        t = grid.first("threshold")
+        start = grid.first("unit_price")
+        prices, changes, preds = (np.empty(grid.shape) for _ in range(3))
+        for i in range(grid.shape[1]):
             if i == 0:
-                ch, price = 0.0, start[0]
+                ch, price = np.zeros(len(start)), start
             else:
-                ch = _clip(up if preds[i - 1] > t else down, change_bounds)
-                price = _clip(prices[i - 1] * (1.0 + ch), price_bounds)
-            prices[i], changes[i], preds[i] = price, ch, _demand(a, b, c, price, ch)
-        return _walk_frame(pdf, prices, changes, preds)
+                ch = _clip(np.where(preds[:, i - 1] > t, up, down), change_bounds)
+                price = _clip(prices[:, i - 1] * (1.0 + ch), price_bounds)
+            prices[:, i], changes[:, i], preds[:, i] = price, ch, _demand(a, b, c, price, ch)
+        return _walk_frame(grid, prices, changes, preds)
 
     out = _walk(series, models, kernel, ["threshold"])
     return out if keep_cost else out.drop("cost")
@@ -127,31 +162,30 @@ def backtest_random(series: DataFrame, models: DataFrame, seed: int = 0, grid=AC
     """
     series = series.withColumn("draw", random_change(seed, grid))
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, c = _coefficients(pdf)
-        draws = pdf["draw"].to_numpy(dtype=float)
-        price = float(pdf["unit_price"].iloc[0])
-        n = len(pdf)
-        prices, changes, preds = np.empty(n), np.empty(n), np.empty(n)
-        for i in range(n):
-            ch = _clip(draws[i], change_bounds)
+    def kernel(g: _Grid) -> pd.DataFrame:
+        a, b, c = _coefficients(g)
+        draws = g.matrix("draw")
+        price = g.first("unit_price")
+        prices, changes, preds = (np.empty(g.shape) for _ in range(3))
+        for i in range(g.shape[1]):
+            ch = _clip(draws[:, i], change_bounds)
             price = _clip(price * (1.0 + ch), price_bounds)
-            prices[i], changes[i], preds[i] = price, ch, _demand(a, b, c, price, ch)
-        return _walk_frame(pdf, prices, changes, preds)
+            prices[:, i], changes[:, i], preds[:, i] = price, ch, _demand(a, b, c, price, ch)
+        return _walk_frame(g, prices, changes, preds)
 
     out = _walk(series, models, kernel, ["draw"])
     return out.select("upc", "week", "price", "change", "pred_units", "pred_profit")
 
 
-def target_units_action(prev_units: float, target: float) -> float:
+def target_units_action(prev_units: np.ndarray, target: np.ndarray) -> np.ndarray:
     """A continuous policy: ``clamp((prev_units - target) / target, -1, 1)``.
 
     Raises the price after a week that beat the product's target units and cuts
     it after a week below; 0 (hold) when the target is 0 or unknown.
     """
-    if not target or np.isnan(target):
-        return 0.0
-    return min(max((prev_units - target) / target, -1.0), 1.0)
+    known = np.isfinite(target) & (target != 0)
+    safe = np.where(known, target, 1.0)
+    return np.where(known, np.clip((prev_units - safe) / safe, -1.0, 1.0), 0.0)
 
 
 def backtest_policy(series: DataFrame, models: DataFrame, action=target_units_action,
@@ -160,24 +194,23 @@ def backtest_policy(series: DataFrame, models: DataFrame, action=target_units_ac
 
     Carries the price, the previous predicted units and the previous change,
     starting from the first recorded price and the target units. ``action``
-    maps ``(previous units, target units)`` to [-1, 1], which scales linearly
-    onto ``change_bounds``. ``series`` needs ``target_units``.
+    maps arrays ``(previous units, target units)`` to [-1, 1], which scales
+    linearly onto ``change_bounds``. ``series`` needs ``target_units``.
     """
     lo, hi = change_bounds
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, c = _coefficients(pdf)
-        target = float(pdf["target_units"].iloc[0])
-        price = float(pdf["unit_price"].iloc[0])
+    def kernel(g: _Grid) -> pd.DataFrame:
+        a, b, c = _coefficients(g)
+        target = g.first("target_units")
+        price = g.first("unit_price")
         prev_units = target
-        n = len(pdf)
-        prices, changes, preds = np.empty(n), np.empty(n), np.empty(n)
-        for i in range(n):
+        prices, changes, preds = (np.empty(g.shape) for _ in range(3))
+        for i in range(g.shape[1]):
             ch = lo + (action(prev_units, target) + 1.0) * (hi - lo) / 2.0
             price = _clip(price * (1.0 + ch), price_bounds)
             prev_units = _demand(a, b, c, price, ch)
-            prices[i], changes[i], preds[i] = price, ch, prev_units
-        return _walk_frame(pdf, prices, changes, preds)
+            prices[:, i], changes[:, i], preds[:, i] = price, ch, prev_units
+        return _walk_frame(g, prices, changes, preds)
 
     return _walk(series, models, kernel, ["target_units"])
 

@@ -6,13 +6,16 @@ exactly one store-product chain, and chains never exchange value. Fitted
 action-value iteration (Ernst, Geurts and Wehenkel, 2005) is thus run per
 chain: logged rows are first reduced per ``(state, action)`` to a mean reward
 and a continuation share (map-side partial aggregation), then each chain,
-bounded by the run horizon times the number of actions, iterates in one small
-pandas group. A chain that has converged is a fixed point, so stopping chains
-separately gives the values of stopping all of them together.
+bounded by the run horizon times the number of actions, is hashed into a
+pandas group with other chains, and the group's chains iterate together with
+NumPy. A converged chain is a fixed point, so iterating chains in separate
+groups gives the values of iterating all of them together.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -36,27 +39,33 @@ def state_action_table(decisions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def _iterate_chain(pdf: pd.DataFrame, gamma: float, max_rounds: int, tol: float) -> pd.DataFrame:
-    """Fitted action-value iteration on one chain; also returns the previous iterate."""
-    pdf = pdf.sort_values(["step", "action"]).reset_index(drop=True)
-    steps = pdf["step"].to_numpy()
+def _iterate_chains(pdf: pd.DataFrame, gamma: float, max_rounds: int, tol: float) -> pd.DataFrame:
+    """Fitted action-value iteration on a group of chains at once; also returns the previous iterate.
+
+    The next state of ``(upc, store, step)`` is ``(upc, store, step + 1)``;
+    its value is the best logged action's value there, 0 when nothing was
+    logged there.
+    """
+    pdf = pdf.sort_values(["upc", "store", "step", "action"]).reset_index(drop=True)
+    states = pdf[STATE].drop_duplicates().reset_index(drop=True)
+    states["sid"] = np.arange(len(states))
+    nxt = states.assign(step=states["step"] - 1).rename(columns={"sid": "next_sid"})
+    pdf = pdf.merge(states, on=STATE, how="left").merge(nxt, on=STATE, how="left")
+    sid = pdf["sid"].to_numpy()
+    has_next = pdf["next_sid"].notna().to_numpy()
+    next_sid = pdf["next_sid"].fillna(0).to_numpy(dtype=np.int64)
     r = pdf["mean_reward"].to_numpy(dtype=float)
     cont = pdf["continue_share"].to_numpy(dtype=float)
-    uniq, inverse = np.unique(steps, return_inverse=True)
-    nxt = np.searchsorted(uniq, steps + 1)
-    has_next = (nxt < len(uniq)) & (uniq[np.minimum(nxt, len(uniq) - 1)] == steps + 1)
     q = np.zeros(len(pdf))
     prev = q.copy()
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        v = np.full(len(uniq), -np.inf)
-        np.maximum.at(v, inverse, q)
-        v_next = np.where(has_next, v[np.minimum(nxt, len(uniq) - 1)], 0.0)
-        q_new = r + gamma * cont * v_next
-        change = np.abs(q_new - q)
-        scale = np.maximum(np.abs(q_new), np.abs(q))
+        v = np.full(len(states), -np.inf)
+        np.maximum.at(v, sid, q)
+        q_new = r + gamma * cont * np.where(has_next, v[next_sid], 0.0)
+        settled = np.abs(q_new - q) <= tol * np.maximum(np.abs(q_new), np.abs(q))
         prev, q = q, q_new
-        if np.all(change <= tol * scale):
+        if settled.all():
             break
     out = pdf[["upc", "store", "step", "action"]].copy()
     out["q"] = q
@@ -65,15 +74,25 @@ def _iterate_chain(pdf: pd.DataFrame, gamma: float, max_rounds: int, tol: float)
     return out
 
 
+# Logged rows per pandas group of chains; the number of groups grows with the log.
+ROWS_PER_GROUP = 200_000
+
+
 def fit_q_values(decisions: DataFrame, gamma: float = GAMMA, max_rounds: int = MAX_ROUNDS,
                  tol: float = TOLERANCE) -> DataFrame:
-    """Action values of every logged ``(state, action)``, with the iterate before the last."""
+    """Action values of every logged ``(state, action)``, with the iterate before the last.
+
+    Chains are hashed into groups holding about ``ROWS_PER_GROUP`` logged rows
+    or fewer; the aggregated table a group receives is smaller still.
+    """
     table = state_action_table(decisions)
+    groups = max(1, math.ceil(decisions.count() / ROWS_PER_GROUP))
+    table = table.withColumn("_group", F.pmod(F.xxhash64("upc", "store"), F.lit(groups)))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _iterate_chain(pdf, gamma, max_rounds, tol)
+        return _iterate_chains(pdf, gamma, max_rounds, tol)
 
-    return table.groupBy("upc", "store").applyInPandas(run, Q_SCHEMA)
+    return table.groupBy("_group").applyInPandas(run, Q_SCHEMA)
 
 
 def greedy_action(q: DataFrame, value: str = "q", keys=STATE) -> DataFrame:
