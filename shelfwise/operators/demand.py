@@ -104,7 +104,7 @@ def demand_training_rows(panel: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col("units_sold").cast("double"))
 
 
-def fit_demand(train: DataFrame, inputs=DEMAND_INPUTS, max_iter: int = 40, max_depth: int = 5,
+def fit_demand(train: DataFrame, inputs=DEMAND_INPUTS, max_iter: int = 20, max_depth: int = 4,
                seed: int = 7) -> PipelineModel:
     """Boosted-tree regression of weekly units on price, change, lags and season.
 

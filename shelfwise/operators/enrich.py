@@ -33,6 +33,10 @@ ENRICHED_COLUMNS = [
 ]
 
 
+# Order of rows repeating a week within a series: a full tie-break keeps results deterministic.
+REPEAT_ORDER = ("units_sold", "unit_price", "unit_cost", "margin_pct", "profit")
+
+
 def series_window(*tiebreak: str) -> Window:
     """One store-product series in week order; ``tiebreak`` orders repeated weeks (nulls last)."""
     return Window.partitionBy("store", "upc").orderBy("week", *[F.col(c).asc_nulls_last() for c in tiebreak])
@@ -111,7 +115,7 @@ def fill_weather(df: DataFrame, flag_after_fill: bool = False) -> DataFrame:
     nearest later one; a series without readings stays null. ``temp_max`` then
     falls back to ``temp_mean`` and ``precip_sum`` to 0.
     """
-    w = series_window("units_sold")
+    w = series_window(*REPEAT_ORDER)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     if not flag_after_fill:
@@ -158,7 +162,7 @@ def enriched_panel(dated: DataFrame, responses: DataFrame, daily_weather: DataFr
     df = df.withColumns({
         "month": F.month("timestamp"),
         "weekofyr": F.weekofyear("timestamp"),
-        "lag_units_1w": F.lag("units_sold", 1).over(series_window("units_sold")),
+        "lag_units_1w": F.lag("units_sold", 1).over(series_window(*REPEAT_ORDER)),
     })
     df = fill_weather(df, flag_after_fill)
     df = reference_price_column(df)

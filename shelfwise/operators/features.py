@@ -37,9 +37,9 @@ ROLLING_SIZES = (4, 8, 12)
 
 
 def series_order() -> Window:
-    """A store-product series in week order; repeated weeks by units, then price, nulls last."""
+    """A store-product series in week order; repeated weeks by units, price, cost, margin, nulls last."""
     return Window.partitionBy("store", "upc").orderBy(
-        "week", F.col("units_sold").asc_nulls_last(), F.col("unit_price").asc_nulls_last())
+        "week", *[F.col(c).asc_nulls_last() for c in ("units_sold", "unit_price", "unit_cost", "margin_pct", "profit")])
 
 
 def lag_features(df: DataFrame, lags=LAGS, col: str = "units_sold") -> DataFrame:
@@ -91,19 +91,19 @@ def calendar_flags(calendar: DataFrame) -> DataFrame:
 def fit_category_codes(train: DataFrame, cols: list[str]):
     """Alphabetical 0-based codes learned on ``train``; unseen values and nulls share the next code.
 
-    Only the distinct category values reach the driver, never the rows.
+    One pass over ``train`` for all columns; only the distinct category
+    values reach the driver, never the rows.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_encoded", stringOrderType="alphabetAsc",
-                              handleInvalid="keep") for c in cols]
-    return [ix.fit(train) for ix in indexers]
+    indexer = StringIndexer(inputCols=list(cols), outputCols=[f"{c}_encoded" for c in cols],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")
+    return indexer.fit(train.select(*cols))
 
 
 def encode_categories(df: DataFrame, train: DataFrame, cols: list[str]) -> DataFrame:
     """Add ``<col>_encoded`` integer codes learned on ``train`` for each text column."""
-    for model in fit_category_codes(train, cols):
-        out = model.getOutputCol()
-        df = model.transform(df).withColumn(out, F.col(out).cast("int"))
-    return df
+    model = fit_category_codes(train, cols)
+    df = model.transform(df)
+    return df.withColumns({f"{c}_encoded": F.col(f"{c}_encoded").cast("int") for c in cols})
 
 
 def training_means(train: DataFrame, cols: list[str], available: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,15 @@ from shelfwise.functions.columns import profit_amount, sum_or_zero
 from shelfwise.functions.dates import day_of_week
 
 
+# Exact decimal type for sums that are rounded to cents, so the result does not depend on row order.
+EXACT = "decimal(38,10)"
+
+
+def rounded(agg_of_exact, digits: int = 2):
+    """Round an exact decimal aggregate half to even, then return it as a double."""
+    return F.bround(agg_of_exact, digits).cast("double")
+
+
 def with_profit_amount(df: DataFrame) -> DataFrame:
     """Add dollar profit per row: ``profit`` in the raw data is a margin percent."""
     return df.withColumn("profit_amount", profit_amount())
@@ -36,19 +45,19 @@ def profit_sign_summary(df: DataFrame) -> DataFrame:
 def brand_performance(df: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` brands by revenue with dollar profit, units, mean margin and row count."""
     per = with_profit_amount(df).groupBy("brand").agg(
-        sum_or_zero("revenue").cast("double").alias("_rev"),
-        sum_or_zero("profit_amount").cast("double").alias("_profit"),
+        sum_or_zero(F.col("revenue").cast(EXACT)).alias("_rev"),
+        sum_or_zero(F.col("profit_amount").cast(EXACT)).alias("_profit"),
         sum_or_zero("units_sold").cast("long").alias("total_units"),
-        F.avg("margin_pct").alias("_margin"),
+        F.avg(F.col("margin_pct").cast(EXACT)).alias("_margin"),
         F.count("upc").alias("transactions"),
     )
     top = per.orderBy(F.desc("_rev"), F.asc("brand")).limit(k)
     return top.select(
         "brand",
-        F.bround("_rev", 2).alias("total_revenue"),
-        F.bround("_profit", 2).alias("total_profit"),
+        rounded(F.col("_rev")).alias("total_revenue"),
+        rounded(F.col("_profit")).alias("total_profit"),
         "total_units",
-        F.bround("_margin", 2).alias("avg_margin"),
+        rounded(F.col("_margin")).alias("avg_margin"),
         "transactions")
 
 
@@ -72,11 +81,14 @@ def monthly_seasonality(df: DataFrame) -> DataFrame:
     g = (with_profit_amount(df).filter(F.col("timestamp").isNotNull())
          .groupBy(F.month("timestamp").alias("month")))
     out = g.agg(
-        sum_or_zero("revenue").cast("double").alias("revenue_sum"), F.avg("revenue").alias("revenue_mean"),
-        sum_or_zero("units_sold").cast("double").alias("units_sum"), F.avg("units_sold").alias("units_mean"),
-        sum_or_zero("profit_amount").cast("double").alias("profit_sum"), F.avg("profit_amount").alias("profit_mean"),
+        sum_or_zero(F.col("revenue").cast(EXACT)).alias("revenue_sum"),
+        F.avg(F.col("revenue").cast(EXACT)).alias("revenue_mean"),
+        sum_or_zero(F.col("units_sold").cast(EXACT)).alias("units_sum"),
+        F.avg(F.col("units_sold").cast(EXACT)).alias("units_mean"),
+        sum_or_zero(F.col("profit_amount").cast(EXACT)).alias("profit_sum"),
+        F.avg(F.col("profit_amount").cast(EXACT)).alias("profit_mean"),
     )
-    return out.select("month", *[F.bround(c, 2).alias(c) for c in out.columns if c != "month"])
+    return out.select("month", *[rounded(F.col(c)).alias(c) for c in out.columns if c != "month"])
 
 
 def weekday_revenue(df: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_special_event": F.when(F.col("special_events").isNotNull() & (F.col("special_events") != ""), 1)
         .otherwise(0),
     })
-    train = df.filter(F.col("week") <= TRAIN_LAST_WEEK)
+    # Left joins keep every panel row, so the training labels are those of the cleaned panel.
+    train = cleaned(spark, data_dir).filter(F.col("week") <= TRAIN_LAST_WEEK)
     df = features.encode_categories(df, train, ["brand", "promo_code"])
     return df.filter(F.col("price_real").isNotNull() & F.col("lag_units_1w").isNotNull())
 
@@ -275,21 +276,28 @@ def bulk_backtest_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def bulk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-week rows of the continuous-policy walk over every product."""
     weeks, _ = bulk_backtest_rows(spark, data_dir)
+    return _export_columns(weeks)
+
+
+def _export_columns(weeks: DataFrame) -> DataFrame:
     return weeks.select("upc", "week", "original_price", F.col("price").alias("policy_price"),
                         F.col("change").alias("price_change_pct"), "pred_units", "pred_revenue", "pred_profit")
 
 
 def uplift_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the per-product uplift and the campaign totals of the policy walk as CSV files.
+    """Write the policy walk's weekly rows (Parquet), per-product uplift and campaign totals (CSV).
 
+    The walk is written once; the uplift and the totals are read from it.
     Returns the uplift table read back from its CSV export.
     """
-    weeks, uplift = bulk_backtest_rows(spark, data_dir)
+    s = policy_series(spark, data_dir)
+    weeks = write_table(backtest.backtest_policy(s, active_models(spark, data_dir)),
+                        new_table_path(spark, "policy_weeks", output_dir))
+    uplift = backtest.uplift_by_product(backtest.historical_profit(s), weeks)
+    uplift = write_table(uplift, new_table_path(spark, "policy_uplift", output_dir))
     ordered = uplift.orderBy(F.desc_nulls_last("uplift"), "upc")
     up_path = new_table_path(spark, "uplift_report", output_dir)
     ordered.write.mode("errorifexists").option("header", True).csv(up_path)
-    summary = backtest.campaign_summary(uplift)
-    summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(
+    backtest.campaign_summary(uplift).coalesce(1).write.mode("errorifexists").option("header", True).csv(
         new_table_path(spark, "campaign_summary", output_dir))
-    write_table(weeks, new_table_path(spark, "policy_weeks", output_dir))
     return spark.read.schema(ordered.schema).option("header", True).csv(up_path)

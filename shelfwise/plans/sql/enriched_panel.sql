@@ -15,11 +15,11 @@ j AS (
 ), f AS (
     SELECT *,
            CAST(temp_mean0 IS NULL AS INTEGER) AS weather_missing_flag,
-           coalesce(last_value(temp_mean0 IGNORE NULLS) OVER (PARTITION BY store, upc ORDER BY week, units_sold
+           coalesce(last_value(temp_mean0 IGNORE NULLS) OVER (PARTITION BY store, upc ORDER BY week, units_sold, unit_price, unit_cost, margin_pct, profit
                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-                    first_value(temp_mean0 IGNORE NULLS) OVER (PARTITION BY store, upc ORDER BY week, units_sold
+                    first_value(temp_mean0 IGNORE NULLS) OVER (PARTITION BY store, upc ORDER BY week, units_sold, unit_price, unit_cost, margin_pct, profit
                         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS temp_mean,
-           lag(units_sold, 1) OVER (PARTITION BY store, upc ORDER BY week, units_sold) AS lag_units_1w,
+           lag(units_sold, 1) OVER (PARTITION BY store, upc ORDER BY week, units_sold, unit_price, unit_cost, margin_pct, profit) AS lag_units_1w,
            median(price_real) OVER (PARTITION BY upc, timestamp) AS ref_price
     FROM j
 )

@@ -1,8 +1,11 @@
 -- uses: dated_panel
-SELECT CAST(month(timestamp) AS INTEGER) AS month,
-       round_even(coalesce(sum(revenue), 0.0), 2) AS revenue_sum, round_even(avg(revenue), 2) AS revenue_mean,
-       round_even(CAST(coalesce(sum(units_sold), 0) AS DOUBLE), 2) AS units_sum,
-       round_even(avg(units_sold), 2) AS units_mean,
-       round_even(coalesce(sum(unit_price * margin_pct / 100.0 * units_sold), 0.0), 2) AS profit_sum,
-       round_even(avg(unit_price * margin_pct / 100.0 * units_sold), 2) AS profit_mean
-FROM dated_panel WHERE timestamp IS NOT NULL GROUP BY 1
+WITH x AS (
+    SELECT month(timestamp) AS month, CAST(revenue AS DECIMAL(38, 10)) AS r, CAST(units_sold AS DECIMAL(38, 10)) AS u,
+           CAST(unit_price * margin_pct / 100.0 * units_sold AS DECIMAL(38, 10)) AS p
+    FROM dated_panel WHERE timestamp IS NOT NULL
+)
+SELECT CAST(month AS INTEGER) AS month,
+       CAST(round_even(coalesce(sum(r), 0), 2) AS DOUBLE) AS revenue_sum, CAST(round_even(avg(r), 2) AS DOUBLE) AS revenue_mean,
+       CAST(round_even(coalesce(sum(u), 0), 2) AS DOUBLE) AS units_sum, CAST(round_even(avg(u), 2) AS DOUBLE) AS units_mean,
+       CAST(round_even(coalesce(sum(p), 0), 2) AS DOUBLE) AS profit_sum, CAST(round_even(avg(p), 2) AS DOUBLE) AS profit_mean
+FROM x GROUP BY month
