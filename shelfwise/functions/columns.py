@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,17 @@ def smallest_first(*cols: str) -> list[Column]:
     for c in cols:
         out += [F.col(c).isNull(), F.col(c)]
     return out
+
+
+# Columns that order rows repeating a week within a store-product series, nulls last.
+REPEAT_ORDER = ("units_sold", "unit_price", "unit_cost", "margin_pct", "profit")
+
+
+def series_window(df: DataFrame) -> Window:
+    """One store-product series in week order.
+
+    Rows repeating a week are ordered by the ``REPEAT_ORDER`` columns that
+    ``df`` carries, so every series operator sees the same deterministic order.
+    """
+    ties = [F.col(c).asc_nulls_last() for c in REPEAT_ORDER if c in df.columns]
+    return Window.partitionBy("store", "upc").orderBy("week", *ties)

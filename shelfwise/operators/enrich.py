@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import series_window
 from shelfwise.functions.dates import period_start
 
 # Year whose mean index level is the base of real prices.
@@ -33,15 +34,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-# Order of rows repeating a week within a series: a full tie-break keeps results deterministic.
-REPEAT_ORDER = ("units_sold", "unit_price", "unit_cost", "margin_pct", "profit")
-
-
-def series_window(*tiebreak: str) -> Window:
-    """One store-product series in week order; ``tiebreak`` orders repeated weeks (nulls last)."""
-    return Window.partitionBy("store", "upc").orderBy("week", *[F.col(c).asc_nulls_last() for c in tiebreak])
-
-
 def join_calendar(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Left join on ``week``: adds start and end dates, ``timestamp`` and the event text."""
     cal = calendar.select(
@@ -115,7 +107,7 @@ def fill_weather(df: DataFrame, flag_after_fill: bool = False) -> DataFrame:
     nearest later one; a series without readings stays null. ``temp_max`` then
     falls back to ``temp_mean`` and ``precip_sum`` to 0.
     """
-    w = series_window(*REPEAT_ORDER)
+    w = series_window(df)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     if not flag_after_fill:
@@ -162,7 +154,7 @@ def enriched_panel(dated: DataFrame, responses: DataFrame, daily_weather: DataFr
     df = df.withColumns({
         "month": F.month("timestamp"),
         "weekofyr": F.weekofyear("timestamp"),
-        "lag_units_1w": F.lag("units_sold", 1).over(series_window(*REPEAT_ORDER)),
+        "lag_units_1w": F.lag("units_sold", 1).over(series_window(df)),
     })
     df = fill_weather(df, flag_after_fill)
     df = reference_price_column(df)

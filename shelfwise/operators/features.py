@@ -1,9 +1,9 @@
 """Demand-model features of panel rows: series lags and rolling stats, relative prices,
 calendar fields and flags, category codes, imputation and the fixed-width feature vector.
 
-Series features share one window specification, ``(store, upc)`` ordered by
-``week, units_sold, unit_price``, so Spark sorts each series once for all of
-them. "One week earlier" means one *row* earlier: gaps of missing weeks are
+Series features share one window specification (``series_window``: ``(store,
+upc)`` in week order, repeated weeks broken by units, price, cost and margin),
+so Spark sorts each series once for all of them. "One week earlier" means one *row* earlier: gaps of missing weeks are
 skipped over, as the series are stored.
 """
 
@@ -13,6 +13,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import series_window
 from shelfwise.functions.dates import calendar_columns, has_text, is_month_end, is_month_start
 
 # The demand model's 31 inputs, in the order models take them by position.
@@ -36,21 +37,15 @@ LAGS = (1, 2, 3, 4)
 ROLLING_SIZES = (4, 8, 12)
 
 
-def series_order() -> Window:
-    """A store-product series in week order; repeated weeks by units, price, cost, margin, nulls last."""
-    return Window.partitionBy("store", "upc").orderBy(
-        "week", *[F.col(c).asc_nulls_last() for c in ("units_sold", "unit_price", "unit_cost", "margin_pct", "profit")])
-
-
 def lag_features(df: DataFrame, lags=LAGS, col: str = "units_sold") -> DataFrame:
     """``lag_units_kw``: ``col`` k rows earlier in the series, null when there is none."""
-    w = series_order()
+    w = series_window(df)
     return df.withColumns({f"lag_units_{k}w": F.lag(col, k).over(w) for k in lags})
 
 
 def rolling_features(df: DataFrame, sizes=ROLLING_SIZES, col: str = "units_sold") -> DataFrame:
     """Mean and sample std of ``col`` over up to n rows before each row (the row itself excluded)."""
-    w = series_order()
+    w = series_window(df)
     out = {}
     for n in sizes:
         frame = w.rowsBetween(-n, -1)
@@ -61,7 +56,7 @@ def rolling_features(df: DataFrame, sizes=ROLLING_SIZES, col: str = "units_sold"
 
 def price_change(df: DataFrame, price: str = "unit_price", window: Window | None = None) -> DataFrame:
     """Fractional change of ``price`` from the previous row of the series; 0 on the first row."""
-    w = window or series_order()
+    w = window or series_window(df)
     prev = F.lag(price, 1).over(w)
     return df.withColumn("price_change", F.when(prev.isNull(), F.lit(0.0))
                          .otherwise(F.try_divide(F.col(price), prev) - F.lit(1.0)))
