@@ -172,76 +172,37 @@ def box_stats(df: DataFrame, measures: dict[str, Column], whisker: float = 1.5,
                       F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))
 
 
-# Relative standard deviation below which a column counts as constant (floating-point noise).
-CONSTANT_RELATIVE_STD = 1e-12
-
-
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
     Null with fewer than two complete rows or a constant column; computed once
     per unordered pair, so the matrix is exactly symmetric.
 
-    Rows are grouped by which columns are null (at most ``2 ** len(cols)``
-    patterns, a size bound independent of the data). A first pass takes each
-    pattern's means, a second its centred cross-products, both as plain sums.
-    For a pair, the patterns where both columns are present are then merged
-    exactly: co-moment = sum of within-pattern co-moments + sum of
-    ``n * (mean_x - pooled_x) * (mean_y - pooled_y)`` between patterns.
+    Each row is unfolded into one ``(pair, a, b)`` row per unordered pair with
+    both values present, and one grouped aggregation keeps count and centred
+    co-moments per pair with Spark's ``regr_*`` aggregates. Those merge partial
+    results exactly and give a constant column a centred sum of squares of
+    exactly zero. The pre-shuffle partial aggregation leaves one row per pair
+    per partition, so the shuffle is tiny whatever the input size.
     """
+    spark = df.sparkSession
     k = len(cols)
     x = [F.col(c).cast("double") for c in cols]
-    mask = sum((F.when(v.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(x)), F.lit(0))
-    values = df.select(mask.alias("_mask"), *[v.alias(f"_x{i}") for i, v in enumerate(x)])
-    means = values.groupBy("_mask").agg(F.count(F.lit(1)).alias("_n"),
-                                        *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(k)])
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    centred = values.join(F.broadcast(means), "_mask").groupBy("_mask").agg(*[
-        F.sum((F.col(f"_x{i}") - F.col(f"_m{i}")) * (F.col(f"_x{j}") - F.col(f"_m{j}"))).alias(f"_c{i}_{j}")
-        for i, j in pairs])
-    patterns = means.join(centred, "_mask")
-
-    def present(i):
-        return (F.col("_mask").bitwiseAND(F.lit(1 << i))) == 0
-
-    def pooled(i, j):
-        both = present(i) & present(j)
-        n = F.sum(F.when(both, F.col("_n")))
-        return (n.alias(f"n_{i}_{j}"),
-                (F.sum(F.when(both, F.col("_n") * F.col(f"_m{i}"))) / n).alias(f"pi_{i}_{j}"),
-                (F.sum(F.when(both, F.col("_n") * F.col(f"_m{j}"))) / n).alias(f"pj_{i}_{j}"))
-
-    pooled_means = patterns.agg(*[c for i, j in pairs for c in pooled(i, j)])
-    rows = patterns.crossJoin(F.broadcast(pooled_means))
-
-    def comoment(a, b, i, j):
-        both = present(i) & present(j)
-        within = F.col(f"_c{min(a, b)}_{max(a, b)}")
-        between = F.col("_n") * (F.col(f"_m{a}") - F.col(f"pi_{i}_{j}" if a == i else f"pj_{i}_{j}")) \
-            * (F.col(f"_m{b}") - F.col(f"pi_{i}_{j}" if b == i else f"pj_{i}_{j}"))
-        return F.sum(F.when(both, within + between))
-
-    aggs = []
-    for i, j in pairs:
-        aggs += [F.first(f"n_{i}_{j}").alias(f"n_{i}_{j}"), F.first(f"pi_{i}_{j}").alias(f"mi_{i}_{j}"),
-                 F.first(f"pj_{i}_{j}").alias(f"mj_{i}_{j}"), comoment(i, j, i, j).alias(f"sxy_{i}_{j}"),
-                 comoment(i, i, i, j).alias(f"sxx_{i}_{j}"), comoment(j, j, i, j).alias(f"syy_{i}_{j}")]
-    stats = rows.agg(*aggs)
-
-    def varies(m2, n, mean):
-        # A column whose spread is below rounding noise of its mean counts as constant.
-        noise = F.lit(CONSTANT_RELATIVE_STD) * F.abs(mean)
-        return m2 > n * noise * noise
-
-    structs = []
-    for a in range(k):
-        for b in range(k):
-            i, j = min(a, b), max(a, b)
-            n = F.col(f"n_{i}_{j}")
-            sxy, sxx, syy = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-            valid = (n >= 2) & varies(sxx, n, F.col(f"mi_{i}_{j}")) & varies(syy, n, F.col(f"mj_{i}_{j}"))
-            r = F.lit(1.0) if i == j else F.least(
-                F.greatest(F.try_divide(sxy, F.sqrt(sxx * syy)), F.lit(-1.0)), F.lit(1.0))
-            structs.append(F.struct(F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"),
-                                    F.when(valid, r).alias("corr")))
-    return _rows(stats, structs)
+    unfolded = df.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("pair"), x[i].alias("a"), x[j].alias("b"))
+        for p, (i, j) in enumerate(pairs)])))
+    stats = (unfolded.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+             .groupBy("pair")
+             .agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("b", "a").alias("sxx"),
+                  F.regr_syy("b", "a").alias("syy"), F.regr_sxy("b", "a").alias("sxy")))
+    slot = {p: s for s, p in enumerate(pairs)}
+    cells = spark.createDataFrame(
+        [(a * k + b, cols[a], cols[b], slot[(min(a, b), max(a, b))], a == b) for a in range(k) for b in range(k)],
+        "_order int, x string, y string, pair int, diagonal boolean")
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("diagonal"), F.lit(1.0)).otherwise(F.least(
+        F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)), F.lit(1.0)))
+    # At most k * (k + 1) / 2 statistic rows, whatever the data size.
+    out = cells.join(F.broadcast(stats), "pair", "left")
+    return out.orderBy("_order").select("x", "y", F.when(valid, r).alias("corr"))
