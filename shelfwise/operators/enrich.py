@@ -123,6 +123,17 @@ def fill_weather(df: DataFrame, flag_after_fill: bool = False) -> DataFrame:
     })
 
 
+def by_product(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by product ahead of the series and reference-price windows.
+
+    Partitioning by ``upc`` alone satisfies both the ``(store, upc)`` series
+    windows and the ``(upc, date)`` reference-price window, so one shuffle
+    serves them all. A product's rows are bounded by stores x weeks, so no
+    partition key can grow into a hot group.
+    """
+    return df.repartition("upc")
+
+
 def reference_price_column(df: DataFrame, price: str = "price_real") -> DataFrame:
     """``ref_price``: interpolated median of ``price`` over the product's rows on the same date."""
     w = Window.partitionBy("upc", "timestamp")
@@ -150,7 +161,7 @@ def enriched_panel(dated: DataFrame, responses: DataFrame, daily_weather: DataFr
     price or a previous row dropped, so each series loses its first row.
     """
     df = real_prices(dated, responses, base_year)
-    df = join_weather(df, weekly_weather(daily_weather))
+    df = by_product(join_weather(df, weekly_weather(daily_weather)))
     df = df.withColumns({
         "month": F.month("timestamp"),
         "weekofyr": F.weekofyear("timestamp"),

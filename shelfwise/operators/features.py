@@ -9,7 +9,6 @@ skipped over, as the series are stored.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,22 +82,32 @@ def calendar_flags(calendar: DataFrame) -> DataFrame:
         has_text("special_events").alias("has_special_event"))
 
 
-def fit_category_codes(train: DataFrame, cols: list[str]):
-    """Alphabetical 0-based codes learned on ``train``; unseen values and nulls share the next code.
+def category_vocabularies(train: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: per column, its distinct non-null training values sorted in ascending binary order.
 
-    One pass over ``train`` for all columns; only the distinct category
-    values reach the driver, never the rows.
+    One aggregation pass for all columns; each partition pre-aggregates its
+    value set, so only the vocabularies (brand names from a fixed list, deal
+    codes) travel, never the rows.
     """
-    indexer = StringIndexer(inputCols=list(cols), outputCols=[f"{c}_encoded" for c in cols],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    return indexer.fit(train.select(*cols))
+    return train.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(f"_vocab_{c}") for c in cols])
 
 
 def encode_categories(df: DataFrame, train: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``<col>_encoded`` integer codes learned on ``train`` for each text column."""
-    model = fit_category_codes(train, cols)
-    df = model.transform(df)
-    return df.withColumns({f"{c}_encoded": F.col(f"{c}_encoded").cast("int") for c in cols})
+    """Add ``<col>_encoded`` integer codes learned on ``train`` for each text column.
+
+    A value's code is its 0-based position in the sorted training vocabulary;
+    unseen values and nulls share the next code. The one-row vocabulary table
+    is broadcast, so rows are never shuffled by category (a hot category would
+    otherwise land in one task) and no job runs ahead of the query.
+    """
+    vocab = category_vocabularies(train, cols)
+    out = df.crossJoin(F.broadcast(vocab))
+    codes = {}
+    for c in cols:
+        v = F.col(f"_vocab_{c}")
+        pos = F.array_position(v, F.col(c))
+        codes[f"{c}_encoded"] = F.when(pos > 0, pos - 1).otherwise(F.size(v)).cast("int")
+    return out.withColumns(codes).drop(*[f"_vocab_{c}" for c in cols])
 
 
 def training_means(train: DataFrame, cols: list[str], available: list[str] | None = None) -> DataFrame:

@@ -92,6 +92,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 model features on each enriched panel row, computed before incomplete rows drop."""
     df = enrich.real_prices(dated(spark, data_dir), read_table(spark, data_dir, "cpi_responses"))
     df = enrich.join_weather(df, enrich.weekly_weather(read_table(spark, data_dir, "weather_daily")))
+    df = enrich.by_product(df)
     df = features.lag_features(df)
     df = features.rolling_features(df)
     df = features.price_change(df)
