@@ -5,17 +5,21 @@ depends on the first, as with histogram edges or box-plot whiskers). Wide
 statistics are computed in one ``agg`` and turned into one row per column with
 ``inline`` instead of one job per column.
 
-Quantiles are exact and linearly interpolated. The exact aggregate keeps one
-counter per distinct value of the column; ``approx_accuracy`` switches to
-Spark's bounded quantile sketch for columns with very many distinct values.
+Quantiles are exact and linearly interpolated, computed by a distributed rank
+(``exact_quantiles``) so that no task holds all distinct values of a measure;
+``approx_accuracy`` switches to Spark's bounded quantile sketch instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import col_of
+from shelfwise.session import ensure_checkpoint_dir
+
+
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def _quantiles(c: Column | str, probs: list[float], approx_accuracy: int | None) -> Column:
@@ -25,6 +29,63 @@ def _quantiles(c: Column | str, probs: list[float], approx_accuracy: int | None)
     return F.percentile_approx(col_of(c).cast("double"), arr, approx_accuracy)
 
 
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float], name: str = "q") -> DataFrame:
+    """``(group, name)``: exact, linearly interpolated quantiles of ``value`` per group, as an array.
+
+    Same values as Spark's ``percentile`` (rank ``p * (n - 1)`` between its two
+    neighbouring sorted values), without holding all distinct values of a
+    group in one task:
+
+    1. rows collapse to ``(group, value, weight)``; the partial aggregation
+       before the shuffle absorbs any hot value; this table is checkpointed,
+       so the range sampling and the ranking read it instead of the input;
+    2. the distinct values are range-partitioned on ``(group, value)`` and
+       weights are summed in order within each partition; the result is
+       checkpointed so every later use sees the same partitions;
+    3. the partition totals (one row per partition and group) give each
+       partition's offset, hence each value's span of sorted ranks;
+    4. the few target ranks (groups x probabilities x 2) are broadcast and
+       matched to the value whose span holds them.
+    """
+    spark = long.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = (long.filter(F.col(value).isNotNull())
+              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))).checkpoint()
+    ranged = counts.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
+    running = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum", F.sum("_w").over(running)).checkpoint()
+    sizes = local.groupBy("_pid", group).agg(F.sum("_w").alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumns({"_offset": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+                                 "_total": F.sum("_n").over(Window.partitionBy(group))})
+    # One row per partition and group: bounded by the partition count, not by the data.
+    spans = local.join(F.broadcast(offsets), ["_pid", group]).select(
+        group, value, "_total",
+        (F.col("_offset") + F.col("_cum") - F.col("_w")).alias("_start"),
+        (F.col("_offset") + F.col("_cum")).alias("_end"))
+    totals = offsets.select(group, "_total").distinct()
+    prob = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_k int, _p double")
+    pos = F.col("_p") * (F.col("_total") - F.lit(1))
+    targets = totals.crossJoin(prob).select(
+        group, "_k", (pos - F.floor(pos)).alias("_frac"),
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("_side"), F.floor(pos).cast("long").alias("_rank")),
+            F.struct(F.lit(1).alias("_side"), F.ceil(pos).cast("long").alias("_rank")))).alias("_t"))
+    targets = targets.select(group, "_k", "_frac", "_t._side", "_t._rank")
+    # At most groups x probabilities x 2 target rows.
+    hits = spans.join(F.broadcast(targets),
+                      (spans[group] == targets[group]) & (F.col("_rank") >= F.col("_start"))
+                      & (F.col("_rank") < F.col("_end"))).drop(targets[group])
+    picked = hits.groupBy(group, "_k").agg(
+        F.first("_frac").alias("_frac"),
+        F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_hi"))
+    q = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
+    return (picked.groupBy(group)
+            .agg(F.sort_array(F.collect_list(F.struct("_k", q.alias("_q")))).alias("_qs"))
+            .select(group, F.col("_qs._q").alias(name)))
+
+
 def _rows(stats: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn one wide row of statistics into one row per struct."""
     return stats.select(F.inline(F.array(*structs)))
@@ -35,22 +96,27 @@ def describe_numeric(df: DataFrame, cols: list[str], approx_accuracy: int | None
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
-            _quantiles(v, [0.25, 0.5, 0.75], approx_accuracy).alias(f"q{i}"),
-        ]
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+        if approx_accuracy is not None:
+            aggs.append(_quantiles(v, QUARTILES, approx_accuracy).alias(f"q{i}"))
     stats = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
         n = F.col(f"n{i}")
-        std = F.when(n >= 2, F.col(f"std{i}"))
+        quartiles = F.col(f"q{i}") if approx_accuracy is not None else F.lit(None).cast("array<double>")
         structs.append(F.struct(
-            F.lit(c).alias("column"), n.cast("long").alias("count"), F.col(f"mean{i}").alias("mean"),
-            std.alias("std"), F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"max{i}").alias("max")))
-    return _rows(stats, structs)
+            F.lit(i).alias("_order"), F.lit(c).alias("column"), n.cast("long").alias("count"),
+            F.col(f"mean{i}").alias("mean"), F.when(n >= 2, F.col(f"std{i}")).alias("std"),
+            F.col(f"min{i}").alias("min"), quartiles.alias("q"), F.col(f"max{i}").alias("max")))
+    out = _rows(stats, structs)
+    if approx_accuracy is None:
+        quart = exact_quantiles(unpivot_measures(df, {c: F.col(c) for c in cols}), "measure", "v", QUARTILES)
+        # One row per described column.
+        out = out.drop("q").join(F.broadcast(quart.withColumnRenamed("measure", "column")), "column", "left")
+    return out.orderBy("_order").select(
+        "column", "count", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
 def unpivot_text(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -155,8 +221,12 @@ def box_stats(df: DataFrame, measures: dict[str, Column], whisker: float = 1.5,
     """Quartiles, whiskers at ``whisker`` IQRs and the outlier count of each measure."""
     spark = df.sparkSession
     long = unpivot_measures(df, measures)
-    quart = long.groupBy("measure").agg(_quantiles("v", [0.25, 0.5, 0.75], approx_accuracy).alias("q")).select(
-        "measure", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    if approx_accuracy is None:
+        quart = exact_quantiles(long, "measure", "v", QUARTILES)
+    else:
+        quart = long.groupBy("measure").agg(_quantiles("v", QUARTILES, approx_accuracy).alias("q"))
+    quart = quart.select("measure", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                         F.col("q")[2].alias("q3"))
     quart = quart.withColumns({
         "_lo": F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")),
         "_hi": F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1")),

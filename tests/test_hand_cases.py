@@ -191,3 +191,18 @@ def test_feature_vector_width_and_non_finite(spark, width):
                                ", ".join(f"{c} double" for c in cols))
     arr = features.feature_vector(df, width=width).first().features
     assert len(arr) == width and arr[0] == 0.0 and arr[1] == 0.0
+
+
+def test_exact_quantiles_match_percentile(spark):
+    # Made-up values: a hot value holding a third of the rows, repeats, nulls, a one-row group
+    # and an all-null group, spread over several partitions.
+    rows = ([("a", float(v % 37)) for v in range(600)] + [("a", 5.0)] * 300 + [("a", None)] * 10
+            + [("b", 2.5), ("c", None)] + [("d", float(v) / 7) for v in range(1, 50)])
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.g: r.q for r in profile.exact_quantiles(df, "g", "v", probs).collect()}
+    want = {r.g: r.q for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r.q is not None}
+    assert set(got) == set(want) == {"a", "b", "d"}
+    for g in want:
+        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got[g], want[g])), g
