@@ -29,7 +29,12 @@ def _quantiles(c: Column | str, probs: list[float], approx_accuracy: int | None)
     return F.percentile_approx(col_of(c).cast("double"), arr, approx_accuracy)
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float], name: str = "q") -> DataFrame:
+# Distinct values of one group that a single task may merge when it computes that group's quantiles.
+MAX_DISTINCT_PER_TASK = 1_000_000
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float], name: str = "q",
+                    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
     """``(group, name)``: exact, linearly interpolated quantiles of ``value`` per group, as an array.
 
     Same values as Spark's ``percentile`` (rank ``p * (n - 1)`` between its two
@@ -46,11 +51,20 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float],
        partition's offset, hence each value's span of sorted ranks;
     4. the few target ranks (groups x probabilities x 2) are broadcast and
        matched to the value whose span holds them.
+
+    When no group has more than ``max_distinct_per_task`` distinct values
+    (read from the checkpointed counts), steps 2-4 are replaced by Spark's
+    ``percentile`` weighted by the counts, which then holds at most that many
+    counters per task and gives the same values.
     """
     spark = long.sparkSession
     ensure_checkpoint_dir(spark)
     counts = (long.filter(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))).checkpoint()
+    widest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_distinct_per_task:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        return counts.groupBy(group).agg(F.percentile(F.col(value).cast("double"), arr, F.col("_w")).alias(name))
     ranged = counts.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
     running = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("_w").over(running)).checkpoint()

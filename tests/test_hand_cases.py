@@ -200,9 +200,12 @@ def test_exact_quantiles_match_percentile(spark):
             + [("b", 2.5), ("c", None)] + [("d", float(v) / 7) for v in range(1, 50)])
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r.q for r in profile.exact_quantiles(df, "g", "v", probs).collect()}
     want = {r.g: r.q for r in df.groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r.q is not None}
-    assert set(got) == set(want) == {"a", "b", "d"}
-    for g in want:
-        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got[g], want[g])), g
+    assert set(want) == {"a", "b", "d"}
+    # The default takes the weighted counters; a limit of 1 forces the distributed rank.
+    for limit in (profile.MAX_DISTINCT_PER_TASK, 1):
+        got = {r.g: r.q for r in profile.exact_quantiles(df, "g", "v", probs, max_distinct_per_task=limit).collect()}
+        assert set(got) == set(want)
+        for g in want:
+            assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got[g], want[g])), (g, limit)
