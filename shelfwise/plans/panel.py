@@ -46,18 +46,21 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_movement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write rejected raw rows with their reason for review, and accepted rows as the panel.
 
-    Returns the written quarantine table.
+    Each write runs the classification over the raw rows itself instead of
+    first writing a full classified copy of the movement table: the exact
+    trim bounds are deterministic, so both writes split the rows the same way,
+    and only the rejects and the panel are ever written. Returns the written
+    quarantine table.
     """
     movement = read_table(spark, data_dir, "movement")
     products = read_table(spark, data_dir, "products")
-    classified = write_table(clean.classify_movement(movement, products),
-                             new_table_path(spark, "classified_movement", output_dir))
-    rejected = classified.filter(F.col("reason") != "kept")
+    classified = clean.classify_movement(movement, products)
+    rejected = write_table(classified.filter(F.col("reason") != "kept"),
+                           new_table_path(spark, "quarantine_movement", output_dir))
     accepted = classified.filter(F.col("reason") == "kept").drop("reason")
     panel = clean.derive_panel_columns(clean.join_products(accepted, clean.product_attributes(products)))
-    panel = panel.select(*clean.PANEL_COLUMNS)
-    write_table(panel, new_table_path(spark, "clean_panel", output_dir))
-    return write_table(rejected, new_table_path(spark, "quarantine_movement", output_dir))
+    write_table(panel.select(*clean.PANEL_COLUMNS), new_table_path(spark, "clean_panel", output_dir))
+    return rejected
 
 
 def dated_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

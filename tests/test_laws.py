@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -173,3 +176,14 @@ def test_written_tables_never_reuse_a_folder(spark, scratch):
     from shelfwise.session import new_table_path
 
     assert new_table_path(spark, "t", scratch) != new_table_path(spark, "t", scratch)
+
+
+def test_quarantine_splits_every_raw_row_and_writes_the_clean_panel(spark, sf0001, scratch):
+    out_dir = tempfile.mkdtemp(prefix="quarantine-", dir=scratch)
+    rejected = panel.quarantine_movement(spark, sf0001, out_dir)
+    (written,) = [p for p in Path(out_dir, "clean_panel").iterdir() if p.is_dir()]
+    written_panel = spark.read.parquet(str(written))
+    expected = panel.cleaned(spark, sf0001)
+    assert Counter(map(tuple, written_panel.collect())) == Counter(map(tuple, expected.collect()))
+    assert rejected.count() + written_panel.count() == read_table(spark, sf0001, "movement").count()
+    assert rejected.filter("reason = 'kept'").count() == 0
