@@ -17,6 +17,7 @@ from shelfwise.plans.panel import cleaned, dated, enriched
 from shelfwise.plans.reports import first_products
 from shelfwise.session import new_table_path, write_table
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.text_files import write_csv_table
 
 IMPUTED_COLUMNS = ["cpi_bev", "price_real", "cost_real", "temp_mean", "temp_max", "precip_sum",
                    "ref_price", "margin_pct", "unit_price"]
@@ -298,7 +299,7 @@ def uplift_report_export(spark: SparkSession, data_dir: str, output_dir: str | N
     uplift = write_table(uplift, new_table_path(spark, "policy_uplift", output_dir))
     ordered = uplift.orderBy(F.desc_nulls_last("uplift"), "upc")
     up_path = new_table_path(spark, "uplift_report", output_dir)
-    ordered.write.mode("errorifexists").option("header", True).csv(up_path)
-    backtest.campaign_summary(uplift).coalesce(1).write.mode("errorifexists").option("header", True).csv(
-        new_table_path(spark, "campaign_summary", output_dir))
+    write_csv_table(ordered, up_path)
+    # The campaign summary is one row: one file.
+    write_csv_table(backtest.campaign_summary(uplift).coalesce(1), new_table_path(spark, "campaign_summary", output_dir))
     return spark.read.schema(ordered.schema).option("header", True).csv(up_path)
