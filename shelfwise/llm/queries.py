@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontaminate import find_leaks
+from shelfwise.llm.fingerprints import version_fingerprints
 from shelfwise.llm.mixing import mix_documents
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.quality import fit_quality
@@ -69,3 +70,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
     named = groups.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return groups.join(named, "group").select("doc_id", "group_id", "group_size")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited version, and how alike it is to that and to the next document."""
+    return version_fingerprints(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
