@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -31,7 +31,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 COMPONENTS = BANDS * ROWS
 BASE = 0x9E3779B97F4A7C15
-SIGNED = "row bigint, doc_id bigint, digest binary, bands array<bigint>, bag array<int>"
+SIGNED = "row bigint, doc_id bigint, key bigint, digest binary, bands array<bigint>, bag array<int>"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -131,14 +131,19 @@ def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
             .where(shared >= threshold * (F.size("bag_a") + F.size("bag_b") - shared) - 1e-9).select("a", "b"))
 
 
+def row_key():
+    """Finds a row again in its table, by id and text."""
+    return F.xxhash64("doc_id", F.lit("/"), "text")
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, rounds: int = 3) -> DataFrame:
-    """``row, doc_id, group`` per document; documents of a group are linked by similarities of ``threshold`` or more.
+    """``row, doc_id, key, group`` per document; documents of a group are linked by similarities of ``threshold`` or more.
 
     ``group`` is the smallest ``row`` of its documents, and ``row`` numbers the rows of ``documents`` in reading
-    order. Texts with the same words are copies; null and empty texts, which have none, are copies of each other.
+    order; ``key`` is its :func:`row_key`. Texts with the same words are copies; null and empty texts, which have none, are copies of each other.
     """
     spark = documents.sparkSession
-    rows = write_table(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = write_table(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", row_key().alias("key"))
                        .mapInPandas(sign_all, SIGNED), new_table_path(spark, "signatures"))
     copies = write_table(rows.groupBy("digest").agg(F.min("row").alias("node")), new_table_path(spark, "copies"))
     nodes = rows.join(copies.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
@@ -175,4 +180,13 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, rounds:
 
     classes = copies if roots is None else copies.join(roots, "node", "left")
     classes = classes.select("digest", F.coalesce("root", "node").alias("group"))
-    return rows.select("row", "doc_id", "digest").join(classes, "digest").select("row", "doc_id", "group")
+    return rows.select("row", "doc_id", "key", "digest").join(classes, "digest").select("row", "doc_id", "key", "group")
+
+
+def keep_one_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``documents`` with one document of each near-duplicate group: the one with the smallest ``doc_id`` (null last)."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "key"))
+    kept = near_duplicate_groups(documents, threshold).groupBy("group").agg(first.alias("first")).select(F.col("first.key").alias("_key"))
+    repeat = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))  # rows equal in id and text
+    return (documents.withColumn("_key", row_key()).join(kept, "_key", "left_semi").withColumn("_repeat", repeat)
+            .where("_repeat = 1").drop("_key", "_repeat"))

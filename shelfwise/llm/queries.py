@@ -14,6 +14,7 @@ from shelfwise.llm.repeated_lines import drop_repeated_lines
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.tables import id_checksum, read_corpus
 from shelfwise.llm.toxicity import fit_toxicity
+from shelfwise.llm.web_archive import read_archives, write_archives
 
 SCORE_CUT = 0.3
 
@@ -75,3 +76,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited version, and how alike it is to that and to the next document."""
     return version_fingerprints(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in freshly written web archives tells it."""
+    return read_archives(write_archives(read_corpus(spark, data_dir, "pages"), date="1970-01-01T00:00:00Z"))

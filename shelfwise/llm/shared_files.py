@@ -17,12 +17,12 @@ def write_whole(uri: str, data: bytes) -> None:
     store, path = located(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     part = f"{path}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
+    with store.open_output_stream(part, compression=None) as out:
         out.write(data)
     store.move(part, path)
 
 
 def read_whole(uri: str) -> bytes:
     store, path = located(uri)
-    with store.open_input_stream(path) as source:
+    with store.open_input_stream(path, compression=None) as source:
         return source.read()
