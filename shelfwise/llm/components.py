@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import new_table_path, write_table
+from shelfwise.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller neighbours, until all links point at the roots. The number of turns grows with the logarithm of the
     longest path, every turn is written, and a node with many neighbours only ever costs aggregations and joins.
     """
-    spark = links.sparkSession
-    links = write_table(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                        new_table_path(spark, "links"))
+    scratch = Scratch(links.sparkSession)
+    links = scratch.write(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -27,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(down, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
                  .select("x.a", "x.b").where("a != b").distinct())
-        links = write_table(small, new_table_path(spark, "links"))
+        links = scratch.write(small, "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -8,8 +8,9 @@ Jaccard similarity. Signatures are cut into bands, texts that share a band are c
 candidates are verified on their whole bags.
 
 Groups are never expanded into pairs. Equal texts collapse first. Within a band's bucket each
-text is compared with one centre; buckets whose texts end up in one component need nothing
-more, the others are compared again, with other centres and finally across their components.
+text is compared with one centre, for a band first and then for more: buckets whose texts are
+in in one component by then need nothing more. Texts of buckets that still span components are
+compared all with all, in blocks of bounded size that give back one link per two components.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.scratch import Scratch
 from shelfwise.llm.words import words_of
-from shelfwise.session import new_table_path, write_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 COMPONENTS = BANDS * ROWS
+BLOCK, COLUMNS = 500, 4096  # texts per block and shingles counted at a time when families are compared
+CENTRED = (1, 3, 8, BANDS)  # bands looked at per round of comparisons with one centre a bucket
 BASE = 0x9E3779B97F4A7C15
 SIGNED = "row bigint, doc_id bigint, key bigint, digest binary, bands array<bigint>, bag array<int>"
 
@@ -131,55 +134,93 @@ def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
             .where(shared >= threshold * (F.size("bag_a") + F.size("bag_b") - shared) - 1e-9).select("a", "b"))
 
 
+def block_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """One link ``a, b`` for any two components (``root``) with similar texts among the block's rows (``root, bag``)."""
+    sizes = np.array([len(bag) for bag in block["bag"]])
+    owners = np.repeat(np.arange(len(block)), sizes)
+    _, units, counts = np.unique(np.concatenate(block["bag"].to_list()), return_inverse=True, return_counts=True)
+    places = np.cumsum(counts > 1) - 1
+    owners, units = owners[counts[units] > 1], places[units[counts[units] > 1]]
+    order = np.argsort(units, kind="stable")
+    owners, units = owners[order], units[order]
+    shared = np.zeros((len(block), len(block)), dtype=np.float32)
+    for first in range(0, int(units.max(initial=-1)) + 1, COLUMNS):
+        some = slice(*np.searchsorted(units, (first, first + COLUMNS)))
+        held = np.zeros((len(block), COLUMNS), dtype=np.float32)
+        held[owners[some], units[some] - first] = 1
+        shared += held @ held.T
+    a, b = np.nonzero(shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-3)
+    roots = block["root"].to_numpy()
+    pairs = np.unique(np.stack([roots[a], roots[b]], axis=1)[roots[a] > roots[b]], axis=0)
+    return pd.DataFrame(pairs, columns=["a", "b"])
+
+
+def links_across(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links between components that share buckets (``band, node, root``), from comparing all their texts.
+
+    Texts connected by buckets are a family. A family is dealt into blocks, and every two blocks meet in one task.
+    """
+    hubs = buckets.groupBy("band").agg(F.min("node").alias("b"))
+    families = connected_components(buckets.join(hubs, "band").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "family")
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    members = (families.join(blocks, "family").join(buckets.select("node", "root").distinct(), "node").join(bags, "node")
+               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (members.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .applyInPandas(lambda block: block_links(block, threshold), "a bigint, b bigint"))
+
+
 def row_key():
     """Finds a row again in its table, by id and text."""
     return F.xxhash64("doc_id", F.lit("/"), "text")
 
 
-def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``row, doc_id, key, group`` per document; documents of a group are linked by similarities of ``threshold`` or more.
 
     ``group`` is the smallest ``row`` of its documents, and ``row`` numbers the rows of ``documents`` in reading
     order; ``key`` is its :func:`row_key`. Texts with the same words are copies; null and empty texts, which have none, are copies of each other.
     """
-    spark = documents.sparkSession
-    rows = write_table(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", row_key().alias("key"))
-                       .mapInPandas(sign_all, SIGNED), new_table_path(spark, "signatures"))
-    copies = write_table(rows.groupBy("digest").agg(F.min("row").alias("node")), new_table_path(spark, "copies"))
-    nodes = rows.join(copies.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    buckets = nodes.select("node", F.size("bag").alias("n"), F.explode("bands").alias("band"))
+    scratch = Scratch(documents.sparkSession)
+    signatures = scratch.write(
+        documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", row_key().alias("key"))
+        .mapInPandas(sign_all, SIGNED), "signatures")
+    rows = scratch.write(signatures.select("row", "doc_id", "key", "digest"), "rows")
+    copies = scratch.write(rows.groupBy("digest").agg(F.min("row").alias("node")), "copies")
+    nodes = signatures.join(copies.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+    buckets = nodes.select("node", F.size("bag").alias("n"), F.posexplode("bands").alias("number", "band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
-    buckets = write_table(buckets.join(shared, "band"), new_table_path(spark, "buckets"))
+    buckets = scratch.write(buckets.join(shared, "band"), "buckets")
     bags = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "bag")
-    bags = write_table(bags, new_table_path(spark, "bags"))
+    bags = scratch.write(bags, "bags")
+    scratch.remove("signatures")
     near = F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-9  # others cannot be similar enough
 
-    links, roots = None, None
-    for turn in range(rounds + 1):
+    roots = None
+    for bands in (*CENTRED, None):
+        labelled = buckets if bands is None else buckets.where(F.col("number") < bands)
         if roots is None:
-            labelled = buckets.withColumn("root", F.col("node"))
+            labelled = labelled.withColumn("root", F.col("node"))
         else:
-            labelled = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            split = labelled.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("band")
-            labelled = write_table(labelled.join(split, "band"), new_table_path(spark, "split_buckets"))
-            if labelled.isEmpty():
-                break
-        if turn < rounds:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root", "n"))
-            others = labelled.groupBy("band").agg(first.alias("c")).select(
-                "band", F.col("c.node").alias("other"), F.col("c.root").alias("other_root"), F.col("c.n").alias("m"))
+            labelled = labelled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = labelled.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("band")
+        labelled = scratch.write(labelled.join(split, "band"), "split_buckets")
+        if bands is None:
+            found = links_across(labelled, bags, threshold)
         else:
-            others = labelled.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("m"))
-        differ = F.col("root") != F.col("other_root") if turn < rounds else F.col("root") < F.col("other_root")
-        pairs = (labelled.join(others, "band").where(differ & near)
-                 .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
-        found = write_table(similar(pairs, bags, threshold), new_table_path(spark, "similar"))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = connected_components(links)
-
-    classes = copies if roots is None else copies.join(roots, "node", "left")
-    classes = classes.select("digest", F.coalesce("root", "node").alias("group"))
+            first = F.min(F.struct(F.xxhash64(F.lit(bands), "node"), "node", "root", "n"))
+            centres = labelled.groupBy("band").agg(first.alias("c")).select(
+                "band", F.col("c.node").alias("centre"), F.col("c.root").alias("centre_root"), F.col("c.n").alias("m"))
+            found = similar(labelled.join(centres, "band").where((F.col("root") != F.col("centre_root")) & near)
+                            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(),
+                            bags, threshold)
+        # Earlier links only matter through their roots.
+        earlier = None if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        links = scratch.write(found if earlier is None else found.union(earlier), "similar")
+        roots = scratch.write(connected_components(links), "roots")
+
+    classes = copies.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("group"))
+    scratch.remove("buckets", "split_buckets", "bags", "similar")
     return rows.select("row", "doc_id", "key", "digest").join(classes, "digest").select("row", "doc_id", "key", "group")
 
 
