@@ -45,7 +45,7 @@ WALK_SCHEMA = ("upc long, week long, original_price double, price double, change
 MODEL_INPUTS = ["intercept", "price_coef", "change_coef"]
 
 # Products walked together in one pandas group; the number of groups grows with the catalogue.
-PRODUCTS_PER_GROUP = 500
+PRODUCTS_PER_GROUP = 25
 
 
 class _Grid:

@@ -58,7 +58,7 @@ def flatten_index(responses: DataFrame, series_id: str = BEVERAGE_SERIES,
            .select(F.explode("observations").alias("o")))
     return obs.select(
         F.try_to_date(F.col("o.date"), "yyyy-MM-dd").alias("date"),
-        F.col("o.value").try_cast("double").alias(value_name),
+        F.nullif(F.col("o.value").try_cast("double"), F.lit(float("nan"))).alias(value_name),
     )
 
 
@@ -123,17 +123,6 @@ def fill_weather(df: DataFrame, flag_after_fill: bool = False) -> DataFrame:
     })
 
 
-def by_product(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by product ahead of the series and reference-price windows.
-
-    Partitioning by ``upc`` alone satisfies both the ``(store, upc)`` series
-    windows and the ``(upc, date)`` reference-price window, so one shuffle
-    serves them all. A product's rows are bounded by stores x weeks, so no
-    partition key can grow into a hot group.
-    """
-    return df.repartition("upc")
-
-
 def reference_price_column(df: DataFrame, price: str = "price_real") -> DataFrame:
     """``ref_price``: interpolated median of ``price`` over the product's rows on the same date."""
     w = Window.partitionBy("upc", "timestamp")
@@ -144,7 +133,7 @@ def reference_price(df: DataFrame, price: str = "price_real") -> DataFrame:
     """One row per product and date: median ``price`` across stores and the number of stores."""
     return (df.filter(F.col("timestamp").isNotNull())
             .groupBy("upc", "timestamp")
-            .agg(F.median(price).alias("ref_price"), F.count_distinct("store").alias("stores")))
+            .agg(F.median(price).alias("ref_price"), F.count_distinct(F.when(F.col(price).isNotNull(), F.col("store"))).alias("stores")))
 
 
 def real_prices(dated: DataFrame, responses: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
@@ -161,7 +150,7 @@ def enriched_panel(dated: DataFrame, responses: DataFrame, daily_weather: DataFr
     price or a previous row dropped, so each series loses its first row.
     """
     df = real_prices(dated, responses, base_year)
-    df = by_product(join_weather(df, weekly_weather(daily_weather)))
+    df = join_weather(df, weekly_weather(daily_weather))
     df = df.withColumns({
         "month": F.month("timestamp"),
         "weekofyr": F.weekofyear("timestamp"),

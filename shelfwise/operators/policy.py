@@ -75,7 +75,7 @@ def _iterate_chains(pdf: pd.DataFrame, gamma: float, max_rounds: int, tol: float
 
 
 # Logged rows per pandas group of chains; the number of groups grows with the log.
-ROWS_PER_GROUP = 200_000
+ROWS_PER_GROUP = 2_000
 
 
 def fit_q_values(decisions: DataFrame, gamma: float = GAMMA, max_rounds: int = MAX_ROUNDS,
@@ -116,33 +116,40 @@ def build_transitions(decisions: DataFrame) -> DataFrame:
     step's next state is all zeros. Windows run per ``run_id``, so a group is
     one run, bounded by the run horizon.
     """
-    logged = decisions.filter(F.col("reward").isNotNull())
     w = Window.partitionBy("run_id").orderBy("step")
     prev_units = F.coalesce(F.lag("units", 1).over(w), F.lit(0.0))
     prev_change = F.coalesce(F.lag(F.try_divide(F.col("new_price"), F.col("price")) - 1.0, 1).over(w), F.lit(0.0))
-    df = logged.withColumn("state", F.array(F.col("price").cast("float"), F.col("step").cast("float"),
+    df = decisions.withColumn("state", F.array(F.col("price").cast("float"), F.col("step").cast("float"),
                                             prev_units.cast("float"), prev_change.cast("float")))
     nxt = F.lead("state", 1).over(w)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), 4)
-    df = df.withColumn("next_state", F.when(F.col("done") | nxt.isNull(), zeros).otherwise(nxt))
+    df = df.withColumns({"next_state": F.when(F.col("done") | nxt.isNull(), zeros).otherwise(nxt),
+                         "done": F.col("done") | nxt.isNull()})
+    # Steps without a reward are no transitions, but they are states on the way.
+    df = df.filter(F.col("reward").isNotNull())
     return df.select("decision_id", "run_id", "policy", "upc", "store", "step", "state",
-                     F.col("action").cast("int").alias("action"), "reward", "next_state",
-                     (F.col("done") | nxt.isNull()).alias("done"))
+                     F.col("action").cast("int").alias("action"), "reward", "next_state", "done")
+
+
+def fit_q_halves(decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Action values learned from two disjoint halves of the runs: an online and a target model."""
+    half = F.pmod(F.xxhash64("run_id"), F.lit(2))
+    return fit_q_values(decisions.filter(half == 0)), fit_q_values(decisions.filter(half == 1))
 
 
-def double_q_targets(decisions: DataFrame, q: DataFrame, gamma: float = GAMMA) -> DataFrame:
+def double_q_targets(decisions: DataFrame, online: DataFrame, target: DataFrame, gamma: float = GAMMA) -> DataFrame:
     """Double-Q targets of each logged step with a reward.
 
     ``target = reward + gamma * Q_target(s', argmax_a Q_online(s', a)) * (1 - done)``
-    with the last iterate as the online model and the one before as the target
-    model, plus the squared error against ``Q_online(s, a)``.
+    plus the squared error against ``Q_online(s, a)``. The two models must come
+    from different runs; an action that the target model has not seen counts 0.
     """
     logged = decisions.filter(F.col("reward").isNotNull())
-    pick = q.groupBy(*STATE).agg(
-        F.min_by(F.struct(F.col("action"), F.col("q_prev")), F.struct(-F.col("q"), F.col("action"))).alias("b"))
+    pick = greedy_action(online).withColumnRenamed("best_action", "action").join(
+        target.select(*STATE, "action", F.col("q").alias("next_target_q")), [*STATE, "action"], "left")
     nxt = pick.select("upc", "store", (F.col("step") - 1).alias("step"),
-                      F.col("b.action").alias("next_action"), F.col("b.q_prev").alias("next_target_q"))
-    cur = q.select(*STATE, "action", F.col("q").alias("online_q"))
+                      F.col("action").alias("next_action"), "next_target_q")
+    cur = online.select(*STATE, "action", F.col("q").alias("online_q"))
     df = logged.join(nxt, STATE, "left").join(cur, [*STATE, "action"], "left")
     boot = F.when(F.col("done"), F.lit(0.0)).otherwise(F.coalesce(F.col("next_target_q"), F.lit(0.0)))
     df = df.withColumn("target", F.col("reward") + F.lit(gamma) * boot)

@@ -29,12 +29,7 @@ def _quantiles(c: Column | str, probs: list[float], approx_accuracy: int | None)
     return F.percentile_approx(col_of(c).cast("double"), arr, approx_accuracy)
 
 
-# Distinct values of one group that a single task may merge when it computes that group's quantiles.
-MAX_DISTINCT_PER_TASK = 1_000_000
-
-
-def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float], name: str = "q",
-                    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float], name: str = "q") -> DataFrame:
     """``(group, name)``: exact, linearly interpolated quantiles of ``value`` per group, as an array.
 
     Same values as Spark's ``percentile`` (rank ``p * (n - 1)`` between its two
@@ -51,20 +46,11 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float],
        partition's offset, hence each value's span of sorted ranks;
     4. the few target ranks (groups x probabilities x 2) are broadcast and
        matched to the value whose span holds them.
-
-    When no group has more than ``max_distinct_per_task`` distinct values
-    (read from the checkpointed counts), steps 2-4 are replaced by Spark's
-    ``percentile`` weighted by the counts, which then holds at most that many
-    counters per task and gives the same values.
     """
     spark = long.sparkSession
     ensure_checkpoint_dir(spark)
     counts = (long.filter(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))).checkpoint()
-    widest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_distinct_per_task:
-        arr = F.array(*[F.lit(float(p)) for p in probs])
-        return counts.groupBy(group).agg(F.percentile(F.col(value).cast("double"), arr, F.col("_w")).alias(name))
     ranged = counts.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
     running = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("_w").over(running)).checkpoint()
@@ -264,9 +250,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
     Each row is unfolded into one ``(pair, a, b)`` row per unordered pair with
     both values present, and one grouped aggregation keeps count and centred
-    co-moments per pair with Spark's ``regr_*`` aggregates. Those merge partial
-    results exactly and give a constant column a centred sum of squares of
-    exactly zero. The pre-shuffle partial aggregation leaves one row per pair
+    co-moments per pair with Spark's ``regr_*`` aggregates. Whether
+    a column is constant is told by its smallest and largest value, as merged
+    sums of squares may round to just above zero. The pre-shuffle partial aggregation leaves one row per pair
     per partition, so the shuffle is tiny whatever the input size.
     """
     spark = df.sparkSession
@@ -279,12 +265,13 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     stats = (unfolded.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
              .groupBy("pair")
              .agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("b", "a").alias("sxx"),
-                  F.regr_syy("b", "a").alias("syy"), F.regr_sxy("b", "a").alias("sxy")))
+                  F.regr_syy("b", "a").alias("syy"), F.regr_sxy("b", "a").alias("sxy"),
+                  ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("varies")))
     slot = {p: s for s, p in enumerate(pairs)}
     cells = spark.createDataFrame(
         [(a * k + b, cols[a], cols[b], slot[(min(a, b), max(a, b))], a == b) for a in range(k) for b in range(k)],
         "_order int, x string, y string, pair int, diagonal boolean")
-    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    valid = (F.col("n") >= 2) & F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("diagonal"), F.lit(1.0)).otherwise(F.least(
         F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)), F.lit(1.0)))
     # At most k * (k + 1) / 2 statistic rows, whatever the data size.

@@ -55,10 +55,10 @@ def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_q_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double-Q targets of logged steps under the last two fitted action-value iterates."""
+    """Double-Q targets of logged steps under action values fitted on two halves of the runs."""
     d = _decisions(spark, data_dir)
-    q = write_table(policy.fit_q_values(d), new_table_path(spark, "q_values"))
-    return policy.double_q_targets(d, q)
+    online, target = (write_table(q, new_table_path(spark, "q_values")) for q in policy.fit_q_halves(d))
+    return policy.double_q_targets(d, online, target)
 
 
 def fit_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def fit_demand_model(spark: SparkSession, data_dir: str, output_dir: str | None
                      last_train_week: int = features.TRAIN_LAST_WEEK) -> DataFrame:
     """Fit boosted-tree demand on early weeks, save the model, predict the later weeks."""
     rows = write_table(demand_panel(spark, data_dir), new_table_path(spark, "demand_rows", output_dir))
-    train = rows.filter(F.col("week") <= last_train_week)
+    train = rows.filter((F.col("week") <= last_train_week) & F.col("units_sold").isNotNull())
     model = demand.fit_demand(train)
     model.write().save(new_table_path(spark, "demand_model", output_dir))
     held = rows.filter(F.col("week") > last_train_week)

@@ -93,7 +93,6 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 model features on each enriched panel row, computed before incomplete rows drop."""
     df = enrich.real_prices(dated(spark, data_dir), read_table(spark, data_dir, "cpi_responses"))
     df = enrich.join_weather(df, enrich.weekly_weather(read_table(spark, data_dir, "weather_daily")))
-    df = enrich.by_product(df)
     df = features.lag_features(df)
     df = features.rolling_features(df)
     df = features.price_change(df)
@@ -127,14 +126,14 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a backtest upload for required columns, add absent features as nulls, then impute.
+    """Check a backtest upload for required columns, then fill absent features and nulls with the training panel's means.
 
     The upload here is the product-week series with its recorded units and
     margin, as a user exports it from the panel.
     """
     upload = series.product_week_series(cleaned(spark, data_dir)).withColumnRenamed("week", "week_x")
     conformed = features.conform_features(upload)
-    train = conformed.filter(F.col("week_x") <= TRAIN_LAST_WEEK)
+    train = feature_rows(spark, data_dir).filter(F.col("week") <= TRAIN_LAST_WEEK)
     return features.impute_means(conformed, train, MODEL_FEATURES)
 
 

@@ -2,14 +2,15 @@
 
 Jobs never invent a machine-local folder. A written table goes to the folder
 the caller passes, else under the shared folder the cluster names in
-``spark.checkpoint.dir``, else under the session's table warehouse
-(``spark.sql.warehouse.dir``), which a cluster also places on shared storage.
+``spark.checkpoint.dir``. Only a session on a single machine may do without
+that setting: its tables then go under ``spark.sql.warehouse.dir``.
 Each write gets a fresh sub-folder, so no job ever overwrites or deletes a
 path it did not create in the same run.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -29,13 +30,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder, else a folder under the table warehouse."""
+    """The checkpoint folder; on a single machine, where every folder is shared, the table warehouse will do too."""
     root = checkpoint_root(spark)
     if root:
         return root
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not warehouse:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/_shelfwise"
 
 

@@ -66,7 +66,12 @@ def coerce(c: Column, data_type: T.DataType, date_format: str | None = None) ->
         return F.try_to_date(text, date_format)
     if isinstance(data_type, T.StringType):
         return c
-    return text.try_cast(data_type)
+    if isinstance(data_type, T.IntegralType):
+        # Exports write whole numbers as 12.0 too; a number with a fraction does not parse.
+        number = text.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number.try_cast(data_type))
+    value = text.try_cast(data_type)
+    return F.when(~F.isnan(value), value) if isinstance(data_type, T.FractionalType) else value
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "ISO-8859-1",

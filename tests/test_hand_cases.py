@@ -163,9 +163,10 @@ def test_double_q_target(spark):
     decisions = spark.createDataFrame(
         [(1, 1, 0, 0, 1.0, False), (2, 1, 0, 0, 1.0, True)],
         "decision_id long, upc long, store long, step int, reward double, done boolean").withColumn("action", F.lit(0))
-    q = spark.createDataFrame([(1, 0, 1, 0, 2.0, 10.0), (1, 0, 1, 1, 5.0, 3.0), (1, 0, 0, 0, 0.0, 0.0)],
-                              "upc long, store long, step int, action int, q double, q_prev double")
-    out = {r.decision_id: r.target for r in policy.double_q_targets(decisions, q).collect()}
+    online, target = (spark.createDataFrame([(1, 0, 1, 0, x), (1, 0, 1, 1, y), (1, 0, 0, 0, 0.0)],
+                                            "upc long, store long, step int, action int, q double")
+                      for x, y in ((2.0, 5.0), (10.0, 3.0)))
+    out = {r.decision_id: r.target for r in policy.double_q_targets(decisions, online, target).collect()}
     assert math.isclose(out[1], 3.97) and out[2] == 1.0
 
 
@@ -203,9 +204,33 @@ def test_exact_quantiles_match_percentile(spark):
     want = {r.g: r.q for r in df.groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r.q is not None}
     assert set(want) == {"a", "b", "d"}
-    # The default takes the weighted counters; a limit of 1 forces the distributed rank.
-    for limit in (profile.MAX_DISTINCT_PER_TASK, 1):
-        got = {r.g: r.q for r in profile.exact_quantiles(df, "g", "v", probs, max_distinct_per_task=limit).collect()}
-        assert set(got) == set(want)
-        for g in want:
-            assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got[g], want[g])), (g, limit)
+    got = {r.g: r.q for r in profile.exact_quantiles(df, "g", "v", probs).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got[g], want[g])), g
+
+
+def test_correlation_of_a_constant_over_many_partitions(spark):
+    df = spark.createDataFrame([(0.1, float(i % 7)) for i in range(196)], "flag double, x double").repartition(4)
+    got = {(r.x, r.y): r.corr for r in profile.correlation_matrix(df, ["flag", "x"]).collect()}
+    assert got[("flag", "flag")] is None and got[("flag", "x")] is None and got[("x", "x")] == 1.0
+
+
+def test_transition_keeps_the_unrewarded_step_as_next_state(spark):
+    rows = [(i, 1, "p", 1, 1, i, 1.0 + i, 2, 1.0 + i, 5.0, None if i == 1 else 1.0, i == 3) for i in range(4)]
+    df = spark.createDataFrame(rows, "decision_id long, run_id long, policy string, upc long, store long, step int, price double, "
+                                     "action int, new_price double, units double, reward double, done boolean")
+    got = {r.step: r for r in policy.build_transitions(df).collect()}
+    assert sorted(got) == [0, 2, 3]
+    assert got[0].next_state[:2] == [2.0, 1.0] and not got[0].done and got[3].done
+
+
+def test_shared_folder_is_required_on_a_cluster(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from shelfwise import session
+
+    monkeypatch.setattr(session, "checkpoint_root", lambda s: None)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"), conf=spark.conf)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_root(cluster)
