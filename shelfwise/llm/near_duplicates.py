@@ -8,9 +8,9 @@ Jaccard similarity. Signatures are cut into bands, texts that share a band are c
 candidates are verified on their whole bags.
 
 Groups are never expanded into pairs. Equal texts collapse first. Within a band's bucket each
-text is compared with one centre, for a band first and then for more: buckets whose texts are
-in in one component by then need nothing more. Texts of buckets that still span components are
-compared all with all, in blocks of bounded size that give back one link per two components.
+text is compared with one centre, for a few bands first and then for all: buckets whose texts
+are in one component by then need nothing more. Texts of buckets that still span components
+are compared all with all, in blocks of bounded size that give back one link per two components.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 COMPONENTS = BANDS * ROWS
 BLOCK, COLUMNS = 500, 4096  # texts per block and shingles counted at a time when families are compared
-CENTRED = (1, 3, 8, BANDS)  # bands looked at per round of comparisons with one centre a bucket
+FEW_BANDS = 4  # looked at first; they settle most large groups
 BASE = 0x9E3779B97F4A7C15
 SIGNED = "row bigint, doc_id bigint, key bigint, digest binary, bands array<bigint>, bag array<int>"
 
@@ -155,18 +155,39 @@ def block_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame(pairs, columns=["a", "b"])
 
 
-def links_across(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Links between components that share buckets (``band, node, root``), from comparing all their texts.
+def unsettled(buckets: DataFrame, roots: DataFrame | None, least: int = 2) -> DataFrame:
+    """``buckets`` with the ``root`` of each text's component, without those of one component or of fewer than ``least`` texts."""
+    if roots is None:
+        labelled = buckets.withColumn("root", F.col("node"))
+    else:
+        labelled = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_buckets = (labelled.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("texts"))
+                    .where((F.col("x") < F.col("y")) & (F.col("texts") >= least)).select("band"))
+    return labelled.join(open_buckets, "band")
 
-    Texts connected by buckets are a family. A family is dealt into blocks, and every two blocks meet in one task.
+
+def links_to_centres(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between the texts of each bucket (``band, node, root, n``) and one of them."""
+    centre = F.min(F.struct(F.xxhash64("node"), "node", "root", "n"))
+    centres = buckets.groupBy("band").agg(centre.alias("c")).select(
+        "band", F.col("c.node").alias("centre"), F.col("c.root").alias("centre_root"), F.col("c.n").alias("m"))
+    near = F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-9  # others cannot be similar enough
+    pairs = buckets.join(centres, "band").where((F.col("root") != F.col("centre_root")) & near)
+    return similar(pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), bags, threshold)
+
+
+def links_within(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between components from comparing all texts of each bucket (``band, node, root``).
+
+    Buckets of the same texts are looked at once. A bucket is dealt into blocks, and every two blocks meet in one task.
     """
-    hubs = buckets.groupBy("band").agg(F.min("node").alias("b"))
-    families = connected_components(buckets.join(hubs, "band").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "family")
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    texts = buckets.groupBy("band").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    once = texts.groupBy("texts", "members").agg(F.min("band").alias("band")).select(
+        "band", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = (families.join(blocks, "family").join(buckets.select("node", "root").distinct(), "node").join(bags, "node")
+    members = (buckets.select("band", "node", "root").join(once, "band").join(bags, "node")
                .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (members.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return (members.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
             .applyInPandas(lambda block: block_links(block, threshold), "a bigint, b bigint"))
 
 
@@ -194,33 +215,23 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     bags = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "bag")
     bags = scratch.write(bags, "bags")
     scratch.remove("signatures")
-    near = F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-9  # others cannot be similar enough
+
+    def merged(found: DataFrame, roots: DataFrame | None) -> DataFrame:
+        """Components after more links; earlier links only matter through their roots."""
+        if roots is not None:
+            found = found.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        return scratch.write(connected_components(found), "roots")
 
     roots = None
-    for bands in (*CENTRED, None):
-        labelled = buckets if bands is None else buckets.where(F.col("number") < bands)
-        if roots is None:
-            labelled = labelled.withColumn("root", F.col("node"))
-        else:
-            labelled = labelled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = labelled.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("band")
-        labelled = scratch.write(labelled.join(split, "band"), "split_buckets")
-        if bands is None:
-            found = links_across(labelled, bags, threshold)
-        else:
-            first = F.min(F.struct(F.xxhash64(F.lit(bands), "node"), "node", "root", "n"))
-            centres = labelled.groupBy("band").agg(first.alias("c")).select(
-                "band", F.col("c.node").alias("centre"), F.col("c.root").alias("centre_root"), F.col("c.n").alias("m"))
-            found = similar(labelled.join(centres, "band").where((F.col("root") != F.col("centre_root")) & near)
-                            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(),
-                            bags, threshold)
-        # Earlier links only matter through their roots.
-        earlier = None if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        links = scratch.write(found if earlier is None else found.union(earlier), "similar")
-        roots = scratch.write(connected_components(links), "roots")
+    for bands in (FEW_BANDS, BANDS):
+        rest = scratch.write(unsettled(buckets.where(F.col("number") < bands), roots), "unsettled")
+        roots = merged(links_to_centres(rest, bags, threshold), roots)
+    # Both texts of a bucket of two have met by now.
+    rest = scratch.write(unsettled(rest.drop("root"), roots, least=3), "unsettled")
+    roots = merged(links_within(rest, bags, threshold), roots)
 
     classes = copies.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("group"))
-    scratch.remove("buckets", "split_buckets", "bags", "similar")
+    scratch.remove("buckets", "unsettled", "bags")
     return rows.select("row", "doc_id", "key", "digest").join(classes, "digest").select("row", "doc_id", "key", "group")
 
 

@@ -57,13 +57,14 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-def test_families_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CENTRED", ())
+def test_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
     base = prose(1, 300)
-    texts = [" ".join([*base[:k], "edit", *base[k + 1:]]) for k in range(40, 70)]
-    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)
-    assert near_duplicates.near_duplicate_groups(df).select("group").distinct().count() == 1
+    texts = [" ".join([*base[:k], "edit", *base[k + 1:]]) for k in range(40, 70)] + [" ".join(prose(2, 300))]
+    bags = spark.createDataFrame([(i, near_duplicates.sign(t)[2].tolist()) for i, t in enumerate(texts)], "node bigint, bag array<int>")
+    buckets = bags.select(F.explode(F.array(F.lit(7), F.lit(8))).alias("band"), "node", F.col("node").alias("root"))
+    links = near_duplicates.links_within(buckets, bags, 0.8).collect()
+    assert {(r.a, r.b) for r in links} == {(a, b) for a in range(30) for b in range(a)}
 
 
 def test_components_of_a_path_and_a_loop(spark):
