@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions.pricing import (
     ACTION_GRID,
     CHANGE_BOUNDS,
-    CONTINUOUS_CHANGE_BOUNDS,
     CONTINUOUS_PRICE_BOUNDS,
     DEFAULT_COST_SHARE,
     PRICE_BOUNDS,
     reward_scaled,
     reward_tanh,
 )
+from shelfwise.operators.policy import PricePolicy
 
 # Price steps of the threshold rule policy.
 RULE_UP, RULE_DOWN = 0.05, -0.05
@@ -177,42 +177,27 @@ def backtest_random(series: DataFrame, models: DataFrame, seed: int = 0, grid=AC
     return out.select("upc", "week", "price", "change", "pred_units", "pred_profit")
 
 
-def target_units_action(prev_units: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """A continuous policy: ``clamp((prev_units - target) / target, -1, 1)``.
+def backtest_policy(series: DataFrame, models: DataFrame, policy: PricePolicy,
+                    change_bounds=CHANGE_BOUNDS, price_bounds=CONTINUOUS_PRICE_BOUNDS) -> DataFrame:
+    """Walk every product week by week under a learned policy.
 
-    Raises the price after a week that beat the product's target units and cuts
-    it after a week below; 0 (hold) when the target is 0 or unknown.
+    Carries the price, the previous predicted units and the previous change, starting from the first recorded
+    price and ``start_units``, which ``series`` needs (unknown counts as 0). Changes stay within
+    ``change_bounds``, by default those of the logged decisions that the policy was learned from.
     """
-    known = np.isfinite(target) & (target != 0)
-    safe = np.where(known, target, 1.0)
-    return np.where(known, np.clip((prev_units - safe) / safe, -1.0, 1.0), 0.0)
-
-
-def backtest_policy(series: DataFrame, models: DataFrame, action=target_units_action,
-                    change_bounds=CONTINUOUS_CHANGE_BOUNDS, price_bounds=CONTINUOUS_PRICE_BOUNDS) -> DataFrame:
-    """Walk every product week by week under a continuous policy.
-
-    Carries the price, the previous predicted units and the previous change,
-    starting from the first recorded price and the target units. ``action``
-    maps arrays ``(previous units, target units)`` to [-1, 1], which scales
-    linearly onto ``change_bounds``. ``series`` needs ``target_units``.
-    """
-    lo, hi = change_bounds
-
     def kernel(g: _Grid) -> pd.DataFrame:
         a, b, c = _coefficients(g)
-        target = g.first("target_units")
-        price = g.first("unit_price")
-        prev_units = target
+        price, units = g.first("unit_price"), np.nan_to_num(g.first("start_units"))
+        change = np.zeros(len(price))
         prices, changes, preds = (np.empty(g.shape) for _ in range(3))
         for i in range(g.shape[1]):
-            ch = lo + (action(prev_units, target) + 1.0) * (hi - lo) / 2.0
-            price = _clip(price * (1.0 + ch), price_bounds)
-            prev_units = _demand(a, b, c, price, ch)
-            prices[:, i], changes[:, i], preds[:, i] = price, ch, prev_units
+            change = policy.change(price, units, change, change_bounds)
+            price = _clip(price * (1.0 + change), price_bounds)
+            units = _demand(a, b, c, price, change)
+            prices[:, i], changes[:, i], preds[:, i] = price, change, units
         return _walk_frame(g, prices, changes, preds)
 
-    return _walk(series, models, kernel, ["target_units"])
+    return _walk(series, models, kernel, ["start_units"])
 
 
 def historical_profit(series: DataFrame) -> DataFrame:
@@ -282,15 +267,13 @@ def top_uplift(uplift: DataFrame, k: int = 50) -> DataFrame:
 
 def compare_policies(history: DataFrame, backtest: DataFrame, name: str = "rule") -> DataFrame:
     """Total profit and units of recorded history and of a backtested policy, same products."""
-    products = backtest.select("upc").distinct()
-    h = history.join(products, "upc", "left_semi").agg(
-        F.lit("historical").alias("policy"),
-        F.coalesce(F.sum("historical_profit"), F.lit(0.0)).alias("profit"),
-        F.coalesce(F.sum("units").cast("double"), F.lit(0.0)).alias("units"))
-    b = backtest.agg(F.lit(name).alias("policy"),
-                     F.coalesce(F.sum("pred_profit"), F.lit(0.0)).alias("profit"),
-                     F.coalesce(F.sum("pred_units"), F.lit(0.0)).alias("units"))
-    return h.unionByName(b)
+    walked = backtest.groupBy("upc").agg(F.sum("pred_profit").alias("walk_profit"), F.sum("pred_units").alias("walk_units"))
+    sums = {"historical_profit": "historical_profit", "units": F.col("units").cast("double"),
+            "walk_profit": "walk_profit", "walk_units": "walk_units"}
+    totals = walked.join(history, "upc", "left").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(n) for n, c in sums.items()])
+    return totals.select(F.inline(F.array(
+        F.struct(F.lit("historical").alias("policy"), F.col("historical_profit").alias("profit"), "units"),
+        F.struct(F.lit(name).alias("policy"), F.col("walk_profit").alias("profit"), F.col("walk_units").alias("units")))))
 
 
 def reward_shaping(backtest: DataFrame) -> DataFrame:

@@ -15,12 +15,17 @@ groups gives the values of iterating all of them together.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.pricing import CHANGE_BOUNDS, decode_action
+
 GAMMA = 0.99
 MAX_ROUNDS = 60
 TOLERANCE = 1e-9
@@ -156,3 +161,40 @@ def double_q_targets(decisions: DataFrame, online: DataFrame, target: DataFrame,
     return df.select("decision_id", *STATE, "action", "reward", "done", "next_action", "online_q", "target",
                      F.pow(F.col("target") - F.col("online_q"), 2).alias("squared_error"))
 
+
+class PricePolicy(NamedTuple):
+    """Learned value of a price change ``x``: ``bend * x**2 + x * (slope + by_price * price + by_units * units + by_change * previous)``."""
+
+    bend: float
+    slope: float
+    by_price: float
+    by_units: float
+    by_change: float
+
+    def change(self, price: np.ndarray, units: np.ndarray, previous: np.ndarray, bounds=CHANGE_BOUNDS) -> np.ndarray:
+        """The best change within ``bounds`` given price, units and change of the week before; 0 if nothing tells changes apart."""
+        low, high = bounds
+        gain = self.slope + self.by_price * price + self.by_units * units + self.by_change * previous
+        if self.bend < 0:
+            return np.clip(-gain / (2 * self.bend), low, high)
+        better = self.bend * (high ** 2 - low ** 2) + gain * (high - low)
+        return np.where(better > 0, high, np.where((better < 0) | (self.bend > 0), low, 0.0))
+
+
+def fit_price_policy(decisions: DataFrame) -> PricePolicy:
+    """Carry the action values of logged steps over to any product, by linear regression on the transition state.
+
+    Steps with a null in their state, or an action off the grid, are left out. Without any step the policy holds prices.
+    """
+    values = fit_q_values(decisions).select(*STATE, "action", "q")
+    steps = build_transitions(decisions).join(values, [*STATE, "action"]).withColumn("x", decode_action("action"))
+    price, step, units, previous = (F.col("state")[k].cast("double") for k in range(4))
+    x = F.col("x")
+    terms = {"bend": x * x, "slope": x, "by_price": x * price, "by_units": x * units, "by_change": x * previous,
+             "price": price, "step": step, "units": units, "previous": previous}
+    rows = VectorAssembler(inputCols=list(terms), outputCol="terms", handleInvalid="skip").transform(
+        steps.select("q", *[term.alias(name) for name, term in terms.items()]))
+    if rows.isEmpty():
+        return PricePolicy(0.0, 0.0, 0.0, 0.0, 0.0)
+    model = LinearRegression(featuresCol="terms", labelCol="q", solver="normal", regParam=1e-6).fit(rows)
+    return PricePolicy(*map(float, model.coefficients[:len(PricePolicy._fields)]))

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.pricing import (
-    CONTINUOUS_CHANGE_BOUNDS,
-    CONTINUOUS_PRICE_BOUNDS,
-    cost_or_default,
-    linear_demand,
-)
-from shelfwise.operators import backtest, demand, enrich, features, series
+from shelfwise.operators import backtest, demand, enrich, features, policy, series
 from shelfwise.operators.features import MODEL_FEATURES, TRAIN_LAST_WEEK
 from shelfwise.plans.panel import cleaned, dated, enriched
 from shelfwise.plans.reports import first_products
@@ -230,54 +224,34 @@ def reward_shaping(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.reward_shaping(backtest_rule(spark, data_dir))
 
 
+def learned_policy(spark: SparkSession, data_dir: str) -> policy.PricePolicy:
+    """The price policy learned from the logged decisions."""
+    return policy.fit_price_policy(read_table(spark, data_dir, "price_decisions"))
+
+
 def policy_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest series with each product's target units: its mean recorded weekly units."""
+    """Backtest series with the units each product's walk starts from: its mean recorded weekly units."""
     s = backtest_series(spark, data_dir)
-    targets = s.groupBy("upc").agg(F.avg(F.col("units_sold").cast("double")).alias("target_units"))
-    return s.join(targets, "upc")
+    return s.join(s.groupBy("upc").agg(F.avg(F.col("units_sold").cast("double")).alias("start_units")), "upc")
 
 
 def recommend_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One policy price decision per product from its latest state, with predicted outcome and uplift.
+    """One price decision of the learned policy per product from its latest state, with predicted outcome and uplift.
 
-    The policy is the continuous target-units policy; its target is the
-    product's mean recorded units. The recorded baseline is the latest
-    week's own dollar profit; products without it get a null uplift.
+    The recorded baseline is the latest week's own dollar profit; products without it get a null uplift.
     """
-    models = active_models(spark, data_dir)
-    s = policy_series(spark, data_dir)
-    latest = series.latest_state(s, extra=("target_units",))
-    prev_units = F.col("units_sold").cast("double")
-    action = F.least(F.greatest(F.try_divide(prev_units - F.col("target_units"), F.col("target_units")),
-                                F.lit(-1.0)), F.lit(1.0))
-    df = latest.join(models, "upc", "inner").withColumn("action", action)
-    lo, hi = CONTINUOUS_CHANGE_BOUNDS
-    df = df.withColumn("change", F.lit(lo) + (F.col("action") + 1.0) * F.lit((hi - lo) / 2))
-    plo, phi = CONTINUOUS_PRICE_BOUNDS
-    new_price = F.least(F.greatest(F.col("unit_price") * (1.0 + F.col("change")), F.lit(plo)), F.lit(phi))
-    df = df.withColumn("new_price", new_price)
-    df = df.withColumns({"pred_units": linear_demand("new_price", "change"),
-                         "_cost": cost_or_default("unit_cost", "unit_price")})
-    hist = (F.col("unit_price") - F.col("unit_price") * (1 - F.col("margin_pct") / 100.0)) * F.col("units_sold")
-    return df.select(
-        "upc", "week", "unit_price", "action", "change", "new_price", "pred_units",
-        (F.col("new_price") * F.col("pred_units")).alias("pred_revenue"),
-        ((F.col("new_price") - F.col("_cost")) * F.col("pred_units")).alias("pred_profit"),
-        hist.alias("historical_profit"),
-    ).withColumn("uplift", F.col("pred_profit") - F.col("historical_profit"))
-
-
-def bulk_backtest_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = policy_series(spark, data_dir)
-    weeks = backtest.backtest_policy(s, active_models(spark, data_dir))
-    uplift = backtest.uplift_by_product(backtest.historical_profit(s), weeks)
-    return weeks, uplift
+    latest = series.latest_state(backtest_series(spark, data_dir), extra=()).withColumn("start_units", F.col("units_sold"))
+    decision = backtest.backtest_policy(latest, active_models(spark, data_dir), learned_policy(spark, data_dir))
+    return decision.join(backtest.historical_profit(latest).select("upc", "historical_profit"), "upc").select(
+        "upc", "week", F.col("original_price").alias("unit_price"), "change", F.col("price").alias("new_price"),
+        "pred_units", "pred_revenue", "pred_profit", "historical_profit",
+        (F.col("pred_profit") - F.col("historical_profit")).alias("uplift"))
 
 
 def bulk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-week rows of the continuous-policy walk over every product."""
-    weeks, _ = bulk_backtest_rows(spark, data_dir)
-    return _export_columns(weeks)
+    """Per-week rows of the learned policy's walk over every product."""
+    return _export_columns(backtest.backtest_policy(
+        policy_series(spark, data_dir), active_models(spark, data_dir), learned_policy(spark, data_dir)))
 
 
 def _export_columns(weeks: DataFrame) -> DataFrame:
@@ -292,7 +266,7 @@ def uplift_report_export(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the uplift table read back from its CSV export.
     """
     s = policy_series(spark, data_dir)
-    weeks = write_table(backtest.backtest_policy(s, active_models(spark, data_dir)),
+    weeks = write_table(backtest.backtest_policy(s, active_models(spark, data_dir), learned_policy(spark, data_dir)),
                         new_table_path(spark, "policy_weeks", output_dir))
     uplift = backtest.uplift_by_product(backtest.historical_profit(s), weeks)
     uplift = write_table(uplift, new_table_path(spark, "policy_uplift", output_dir))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.pricing import ACTION_GRID
-from shelfwise.operators import backtest, decisions
+from shelfwise.operators import backtest, decisions, policy
 from shelfwise.plans import learning, panel, pricing
 from shelfwise.sources.tables import MOVEMENT, read_table
 from shelfwise.streaming import store_week_sales as sws
@@ -187,3 +187,26 @@ def test_quarantine_splits_every_raw_row_and_writes_the_clean_panel(spark, sf000
     assert Counter(map(tuple, written_panel.collect())) == Counter(map(tuple, expected.collect()))
     assert rejected.count() + written_panel.count() == read_table(spark, sf0001, "movement").count()
     assert rejected.filter("reason = 'kept'").count() == 0
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_learned_policy_follows_logged_rewards(spark, sf0001, sign):
+    # Rewards are made up for the test: they only depend on the direction of the price change.
+    logged = read_table(spark, sf0001, "price_decisions").withColumn("reward", sign * 100.0 * (F.col("action") - 2)).withColumn("done", F.lit(True))
+    learned = policy.fit_price_policy(logged)
+    change = learned.change(np.array([2.0]), np.array([50.0]), np.array([0.0]))
+    assert change[0] == pytest.approx(sign * 0.1)
+    assert policy.fit_price_policy(logged.limit(0)).change(np.ones(1), np.ones(1), np.ones(1))[0] == 0
+
+
+def test_policy_jobs_agree(spark, sf0001):
+    weeks = pricing.bulk_backtest(spark, sf0001).toPandas().sort_values(["upc", "week"])
+    for _, walk in weeks.groupby("upc"):
+        before = np.concatenate([walk["original_price"][:1], walk["policy_price"][:-1]])
+        np.testing.assert_allclose(walk["policy_price"], np.clip(before * (1 + walk["price_change_pct"]), 0.5, 20.0))
+    profit = weeks.groupby("upc")["pred_profit"].sum()
+    report = pricing.uplift_report_export(spark, sf0001).toPandas().set_index("upc")
+    np.testing.assert_allclose(report["ai_profit"].sort_index(), profit)
+    now = pricing.recommend_price(spark, sf0001).toPandas().set_index("upc")
+    assert sorted(now.index) == sorted(profit.index) and now["change"].abs().max() <= 0.1 + 1e-12
+    np.testing.assert_allclose(now["uplift"], now["pred_profit"] - now["historical_profit"])
