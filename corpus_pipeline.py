@@ -22,9 +22,12 @@ SHARDS = 40
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic, by a model learned from the labelled ones."""
+    """Documents that are more likely clean than toxic, by a model learned from the labelled ones.
+
+    All documents stay if nothing could be learned, that is, without labelled texts of both kinds.
+    """
     model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels"), F.lit(True))
-    return docs.where(model.score(F.col("text")) < TOXIC)
+    return docs.where(model.score(F.col("text")) < TOXIC) if model.learned else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

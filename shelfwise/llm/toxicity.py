@@ -122,10 +122,14 @@ class Grammar:
 
 @dataclass
 class ToxicityModel:
-    """A grammar and the logistic weights of its match features (the last is the intercept)."""
+    """A grammar and the logistic weights of its match features (the last is the intercept).
+
+    ``learned`` is false if the labelled texts were not of both kinds, so that scores tell nothing.
+    """
 
     grammar: Grammar
     weights: np.ndarray
+    learned: bool
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; a null or empty text gets that of a text without matches."""
@@ -188,4 +192,4 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, in_training, most: int
 
     rows = texts.select("label", features("text").alias("x")).toPandas()
     x = np.array(rows["x"].tolist(), dtype="float64").reshape(len(rows), FEATURES)
-    return ToxicityModel(grammar, fit_logistic(x, rows["label"].to_numpy(dtype="float64")))
+    return ToxicityModel(grammar, fit_logistic(x, rows["label"].to_numpy(dtype="float64")), rows["label"].nunique() == 2)

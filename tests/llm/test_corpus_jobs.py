@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
 from shelfwise.llm import fingerprints, near_duplicates, repeated_lines, token_counts, web_archive
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontaminate import drop_leaking, find_leaks
@@ -177,3 +178,11 @@ def test_classifiers_learn_marks(spark, empty, fit, label):
     fresh = pd.Series({i: scores[i] for i in range(200, 300)})
     assert fresh[[i for i in fresh.index if marked(i)]].mean() > fresh[[i for i in fresh.index if not marked(i)]].mean() + 0.1
     assert fit(empty, labels, F.lit(True)).score(F.col("text")) is not None
+
+
+@pytest.mark.parametrize("labels", [[], [(77, 1)], [(1, 1)], [(1, None)]])
+def test_all_documents_stay_if_no_toxicity_could_be_learned(spark, scratch, labels):
+    folder = f"{scratch}/labels-{len(labels)}-{labels}".translate({ord(c): "_" for c in "[](), "})
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    df = spark.createDataFrame([(1, "some text", "a"), (2, None, "a")], DOCUMENTS)
+    assert drop_toxic(spark, df, folder).count() == 2
