@@ -1,9 +1,10 @@
 """Toxicity of documents by a weighted finite-state grammar over clauses.
 
-Small transducers read a clause word by word. One follows who is addressed, one follows
-negation, one follows reported speech. Composed, they form a single machine that, on each
-insult or threat, says how it was meant: aimed at someone, negated, or quoted from others.
-Documents are scored on these matches, not on isolated words.
+Five small transducers read a clause word by word: for whoever is addressed, negation, reported
+speech, insults and threats. Composed, they form a single machine that says how each insult or
+threat was meant: negated, quoted from others, or aimed at someone. Who is addressed may be named
+before or after it, so a match stays pending until the clause ends. Documents are scored on these
+matches, not on isolated words.
 
 The insult lexicon and the weight of each kind of match are learned from labelled texts.
 Threat verbs, pronouns, negations and reporting verbs are closed word classes and are listed.
@@ -66,6 +67,11 @@ def reported_speech() -> Transducer:
     return Transducer("own", {("own", REPORT): "others", ("others", END): "own"}, {"others": "quoted"})
 
 
+def pending(match: int, name: str) -> Transducer:
+    """A match waits for the end of its clause, when it is known whether anyone was addressed."""
+    return Transducer("none", {("none", match): name, (name, END): "none"}, {name: name})
+
+
 def compose(*machines: Transducer) -> tuple[np.ndarray, list[frozenset]]:
     """The machines run in step as one: a table of next states, and what each state tells of a match."""
     states = [tuple(m.start for m in machines)]
@@ -82,15 +88,15 @@ def compose(*machines: Transducer) -> tuple[np.ndarray, list[frozenset]]:
     return np.array(table), tells
 
 
-def match_kind(symbol: int, told: frozenset) -> int | None:
-    """Which feature a match counts for; a threat at nobody counts for none."""
-    if "quoted" in told:
-        return 3
-    if "negated" in told:
-        return 2
-    if symbol == THREAT:
-        return 4 if "aimed" in told else None
-    return 1 if "aimed" in told else 0
+def kind_at_once(told: frozenset) -> int | None:
+    """Which feature a match counts for if that is known when it is read; None for one that stays pending."""
+    return 3 if "quoted" in told else 2 if "negated" in told else None
+
+
+def kinds_at_end(told: frozenset) -> list[tuple[int, int]]:
+    """The symbols pending at the end of a clause, each with its feature; a threat at nobody counts for none."""
+    aimed = "aimed" in told
+    return ([(INSULT, 1 if aimed else 0)] if "insult" in told else []) + ([(THREAT, 4)] if "threat" in told and aimed else [])
 
 
 class Grammar:
@@ -102,20 +108,29 @@ class Grammar:
                                               (THREAT, THREATS)) for w in words.split()}
         self.symbols |= dict.fromkeys(insults, INSULT) | dict.fromkeys(".!?;:\n", END)
         self.hot = frozenset(w.encode() for w, s in self.symbols.items() if s in (INSULT, THREAT))
-        table, tells = compose(addressing(), negation(), reported_speech())
+        table, tells = compose(addressing(), negation(), reported_speech(), pending(INSULT, "insult"), pending(THREAT, "threat"))
         self.table = table.tolist()
-        self.kinds = [[match_kind(symbol, told) for symbol in range(END + 1)] for told in tells]
+        self.at_once = [kind_at_once(told) for told in tells]
+        self.at_end = [kinds_at_end(told) for told in tells]
 
     def features(self, text: str | None) -> np.ndarray:
         """Log-scaled weight of the matches of each kind in the whole text; zeros for a null or empty one."""
         found = np.zeros(FEATURES)
         if self.hot.isdisjoint(words_of(text)):
             return found
-        state = 0
-        for word in WORD_OR_BREAK.findall(text.lower()):
+        state, held = 0, {INSULT: 0.0, THREAT: 0.0}
+        for word in [*WORD_OR_BREAK.findall(text.lower()), "\n"]:
             symbol = self.symbols.get(word, OTHER)
-            if symbol in (INSULT, THREAT) and (kind := self.kinds[state][symbol]) is not None:
-                found[kind] += self.insults.get(word, 1.0)
+            if symbol in held:
+                weight = self.insults.get(word, 1.0)
+                if (kind := self.at_once[state]) is None:
+                    held[symbol] += weight
+                else:
+                    found[kind] += weight
+            elif symbol == END:
+                for match, kind in self.at_end[state]:
+                    found[kind] += held[match]
+                held = dict.fromkeys(held, 0.0)
             state = self.table[state][symbol]
         return np.log1p(found)
 

@@ -163,10 +163,17 @@ def test_token_counts_across_blocks(spark, scratch, block):
 def test_grammar_weighs_how_an_insult_is_meant():
     grammar = Grammar({"fool": 1.0})  # made-up lexicon
     kinds = [np.flatnonzero(grammar.features(t)).tolist() for t in ("a fool", "you fool", "not a fool", "they said fool", "I kill you", "you: I kill", None, "")]
-    assert kinds == [[0], [1], [2], [3], [], [], [], []]
+    assert kinds == [[0], [1], [2], [3], [4], [], [], []]
     assert np.flatnonzero(grammar.features("you, I will hurt")).tolist() == [4]
 
 
+def test_grammar_waits_for_whoever_is_addressed():
+    grammar = Grammar({"fool": 1.0})  # made-up lexicon and sentences
+    kinds = [np.flatnonzero(grammar.features(t)).tolist() for t in (
+        "I will kill you", "I will kill. You", "what a fool you are", "a fool. You", "I will not kill you", "kill and hurt time")]
+    assert kinds == [[4], [], [1], [0], [2], []]
+
+
 @pytest.mark.parametrize("fit, label", [(fit_quality, "quality"), (fit_toxicity, "toxic")])
 def test_classifiers_learn_marks(spark, empty, fit, label):
     marked = lambda i: i % 3 == 0
