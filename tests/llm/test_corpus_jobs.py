@@ -111,6 +111,17 @@ def test_mix_meets_targets(spark, empty):
     assert mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("part", [0.1, 0.3])
+def test_mix_meets_targets_beside_a_very_long_document(spark, part):
+    # Made-up texts; each source has one document with a large part of its words, and one row that repeats an id.
+    short = [(1000 * s + i, "w " * (20 + i % 30), f"s{s:02}") for s in range(20) for i in range(300)]
+    whole = sum(20 + i % 30 for i in range(300))
+    rows = short + [(1000 * s + 999, "w " * int(whole * part / (1 - part)), f"s{s:02}") for s in range(20)] + short[:1]
+    got = mix_documents(spark.createDataFrame(rows, DOCUMENTS)).select("source", "words", "copies", "plan.target").toPandas()
+    taken = (got["copies"] * got["words"]).groupby(got["source"]).sum()
+    assert (abs(taken - got.groupby("source")["target"].first()) <= 10).all()  # half the shortest document
+
+
 def test_shards_differ_by_one_document(spark, empty):
     df = spark.createDataFrame([(i, None if i % 9 == 0 else "x", "a") for i in range(101)] + [(None, "y", "a")] * 3, DOCUMENTS)
     got = assign_shards(df.withColumn("shard", F.lit("old")), 8).toPandas()
