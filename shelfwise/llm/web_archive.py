@@ -10,6 +10,7 @@ response, the others are revisit records that refer to it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import struct
 import uuid
@@ -137,15 +138,22 @@ def write_archives(pages: DataFrame, date: str, least_bytes: int = 1000, folder:
 
 
 def read_archives(listed: DataFrame) -> DataFrame:
-    """One row per record of the listed archives: page, full payload's size and digest, kind, and the page referred to."""
+    """One row per record of the listed archives: page, full payload's size and digest, kind, and the page referred to.
+
+    Size and digest of a response are those of the payload as stored; a revisit has none, so its headers tell them.
+    """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
                 rows = []
                 for header, block in read_records(read_whole(path)):
-                    length = re.search(rb"\r\nContent-Length: (\d+)", block.partition(b"\r\n\r\n")[0])
-                    rows.append((page_of(header["WARC-Record-ID"]), int(length[1]), header["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                 header["WARC-Type"], page_of(header.get("WARC-Refers-To"))))
+                    http, _, payload = block.partition(b"\r\n\r\n")
+                    if header["WARC-Type"] == "revisit":
+                        size = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
+                        digest = header["WARC-Payload-Digest"].removeprefix("sha1:")
+                    else:
+                        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+                    rows.append((page_of(header["WARC-Record-ID"]), size, digest, header["WARC-Type"], page_of(header.get("WARC-Refers-To"))))
                 frame = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 

@@ -142,6 +142,15 @@ def test_archives_give_back_every_page(spark):
     assert web_archive.read_archives(web_archive.write_archives(df.where("false"), "2020-01-01T00:00:00Z")).count() == 0
 
 
+def test_archives_tell_what_is_stored(spark, scratch):
+    # Made up for the test: a record whose payload was cut after its headers were written.
+    whole = web_archive.record(1, "u", b"a whole page", "0" * 40, None, "t")
+    (data, _), = web_archive.archives(iter([whole.replace(b"a whole page", b"a whole")]))
+    write_whole(f"{scratch}/cut.warc.zst", data)
+    row = web_archive.read_archives(spark.createDataFrame([(f"{scratch}/cut.warc.zst",)], "path string")).first()
+    assert (row.payload_bytes, row.payload_digest) == (7, hashlib.sha1(b"a whole").hexdigest())
+
+
 def test_archive_keeps_payloads():
     records = [web_archive.record(i, "u", str(i).encode() * 500, "d", None, "t") for i in range(200)]
     (data, count), = web_archive.archives(iter(records))
