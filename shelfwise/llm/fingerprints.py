@@ -1,7 +1,8 @@
 """Fingerprints of documents that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text is cut into its paragraphs' sentences, and each piece becomes a digest whose last 16
-bits check the others. A sketch is three rows of cells; a digest falls into one cell per row,
+A text is cut after lines, sentences and certain words, and each piece becomes a digest whose
+last 16 bits check the others. The words themselves fix the cuts, so an edit changes only the
+pieces around it, also in a text without sentences. A sketch is three rows of cells; a digest falls into one cell per row,
 and a cell holds the exclusive or of its digests and their number. Subtracting the sketches of
 two texts leaves only the digests in which they differ. A cell left with a single digest gives
 it away; taking that digest out of its other cells frees more. If cells remain, the sketch was
@@ -22,16 +23,29 @@ SIDES = ("edited", "next")
 ROWS = 3
 PEELS = 15  # each takes the lone digests of one row
 CHECKED = -1 << 16
+CUT_WORDS = 8  # a text is cut after one word in so many
+PIECE_DIGESTS = 200_000  # compared per task, so that their cells fit in memory
+# A word with the white space after it; in an unbroken run of more than 32 characters, each character counts as a word.
+WORD = r"\S{1,32}(?!\S)\s*|\S|\s+"
+REPEATED = r"(?<!\S)(\S++\s++)(?=\1)"
 
 
 def check_bits(digest: Column) -> Column:
     return F.xxhash64(digest.bitwiseAND(F.lit(CHECKED))).bitwiseAND(F.lit(0xFFFF))
 
 
+def pieces(text: Column) -> Column:
+    """The pieces of a text: cut at line and sentence ends, between equal words, and after words whose hash with the word before is in one class."""
+    words = F.regexp_extract_all(F.regexp_replace(text, REPEATED, "$1\n"), F.lit(WORD), F.lit(0))
+    mark = lambda before, w: F.when(F.pmod(F.xxhash64(before, w), F.lit(CUT_WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w)
+    # The words are bound to a name, as they would be extracted twice otherwise.
+    marked = F.transform(F.array(words), lambda found: F.zip_with(F.concat(F.array(F.lit("")), found), found, mark))
+    return F.filter(F.split(F.array_join(marked[0], ""), r"\n|(?<=[.!?])\s+"), lambda x: x != "")
+
+
 def digests(text: Column) -> Column:
     """Distinct self-checking digests of a text's pieces; none for a null or empty text."""
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?])\s+"), lambda x: x != "")
-    marked = F.transform(pieces, lambda x: F.xxhash64(x).bitwiseAND(F.lit(CHECKED)))
+    marked = F.transform(pieces(F.coalesce(text, F.lit(""))), lambda x: F.xxhash64(x).bitwiseAND(F.lit(CHECKED)))
     return F.array_distinct(F.transform(marked, lambda d: d.bitwiseOR(check_bits(d))))
 
 
@@ -137,9 +151,11 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
         "key", "doc_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), "own", "edited", "next"),
         new_table_path(spark, "versions"))
+    found = versions.agg(F.sum(F.size("own") + F.size("edited") + F.size("next"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, found // PIECE_DIGESTS + 1)
     open_, growth, solved = versions.select("key", "own", *SIDES), 1, None
     while True:
-        sizes = write_table(difference_sizes(open_.repartition("key"), growth), new_table_path(spark, "differences"))
+        sizes = write_table(difference_sizes(open_.repartition(tasks, "key"), growth), new_table_path(spark, "differences"))
         done = sizes.where("left = 0")
         solved = done if solved is None else solved.union(done)
         failed = sizes.where("left > 0").select("key", "side")

@@ -169,6 +169,13 @@ def test_fingerprints_tell_versions_apart(spark, empty):
     assert fingerprints.version_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_know_edited_texts_without_sentences(spark):
+    texts = [" ".join(prose(1, 200)), " ".join(prose(3, 200)), "".join(prose(2, 200)), "was " * 200]
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)
+    got = fingerprints.version_fingerprints(df).toPandas().set_index("doc_id")["near_edited"]
+    assert got[0] > 0.4 and (got > 0).all()
+
+
 @pytest.mark.parametrize("block", [1, 3, 100])
 def test_token_counts_across_blocks(spark, scratch, block):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 0], "b": [0, 1, 2], "c": [3, 4, 5, 6], "d": []}
