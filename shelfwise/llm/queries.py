@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.byte_pairs import decode, encode, tokenizer_of_ranks
 from shelfwise.llm.decontaminate import find_leaks
 from shelfwise.llm.fingerprints import version_fingerprints
 from shelfwise.llm.mixing import mix_documents
@@ -14,6 +18,7 @@ from shelfwise.llm.repeated_lines import drop_repeated_lines
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.tables import id_checksum, read_corpus
 from shelfwise.llm.toxicity import fit_toxicity
+from shelfwise.llm.vector_codes import encode_vectors, with_group_total
 from shelfwise.llm.web_archive import read_archives, write_archives
 
 SCORE_CUT = 0.3
@@ -81,3 +86,25 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its record in freshly written web archives tells it."""
     return read_archives(write_archives(read_corpus(spark, data_dir, "pages"), date="1970-01-01T00:00:00Z"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Length and digest of every document's tokens, and the digest of the bytes they decode to.
+
+    ``vocabulary`` is a file of token ranks, by default the multilingual one in the folder ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as ranks:
+        tokenizer = tokenizer_of_ranks(ranks.read())
+    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), tokenizer).alias("t"))
+    return tokens.select("doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+                         F.sha2(decode(F.col("t.ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, how far it lies from its codebook entries, and that error summed over its label."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("label").alias("group"), F.col("embedding").alias("vector"))
+    codes, books = encode_vectors(vectors)
+    written = ",".join(str(number) for book in books for number in book.ravel())
+    return with_group_total(codes, "group", "error", "label_error").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(hashlib.sha256(written.encode()).hexdigest()).alias("codebooks_sha256"))
