@@ -30,10 +30,6 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0))
 
 
-def empty_to_null(c: Column | str) -> Column:
-    return F.nullif(col_of(c), F.lit(""))
-
-
 def smallest_first(*cols: str) -> list[Column]:
     """Struct fields that order rows by ``cols`` ascending with nulls after every value.
 

@@ -83,6 +83,22 @@ PRICE_DECISIONS = T.StructType([
     T.StructField("done", T.BooleanType()),
 ])
 
+CSV_EXPORTS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+PRICE_POLICIES = T.StructType([
+    T.StructField("unit_id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("layer", T.IntegerType()),
+    T.StructField("unit", T.IntegerType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "movement": MOVEMENT,
     "products": PRODUCTS,
@@ -91,6 +107,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "weather_daily": WEATHER_DAILY,
     "demand_models": DEMAND_MODELS,
     "price_decisions": PRICE_DECISIONS,
+    "csv_exports": CSV_EXPORTS,
+    "price_policies": PRICE_POLICIES,
 }
 
 

@@ -78,6 +78,6 @@ def test_index_responses_json_round_trip(spark, sf0001, scratch):
 
 def test_whole_numbers_written_as_decimals(spark):
     df = spark.createDataFrame([("12.0",), (" 7 ",), ("1.5",), ("NaN",), ("x",), (None,)], "v string")
-    whole, real = (text_files.coerce(F.col("v"), t()) for t in (T.LongType, T.DoubleType))
+    whole, real = (text_files.fitted(text_files.parsed(F.col("v"), t()), t()) for t in (T.LongType, T.DoubleType))
     assert [r[0] for r in df.select(whole).collect()] == [12, 7, None, None, None, None]
     assert [r[0] for r in df.select(real).collect()] == [12.0, 7.0, 1.5, None, None, None]
