@@ -22,6 +22,9 @@ from shelfwise.functions.pricing import (
     linear_demand,
 )
 
+# Values closer together than this, and correlations closer to 1, do not determine a fit.
+LEAST_SPREAD = 1e-6
+
 MODEL_COLUMNS = ["upc", "model_id", "version", "trained_through_week", "intercept", "price_coef", "change_coef"]
 
 # Inputs of the learned demand model (lags are rows earlier in the store-product series).
@@ -52,6 +55,55 @@ def product_price_change(series: DataFrame, price: str = "unit_price") -> DataFr
                              .otherwise(F.try_divide(F.col(price), prev) - F.lit(1.0)))
 
 
+def refit_models(series: DataFrame, models: DataFrame) -> DataFrame:
+    """Least-squares fit of units on price and price change per product, as the version after its latest one.
+
+    The fit comes from means and co-moments, which merge across tasks, so no task holds a whole
+    product. Coefficients are null where the rows can't tell them apart: a product whose price or
+    price change hardly varies, or whose two columns move in step.
+    """
+    rows = product_price_change(series).where(F.col("units_sold").isNotNull()).withColumn("units", F.col("units_sold").cast("double"))
+    p, c, u = (F.col(name) for name in ("unit_price", "price_change", "units"))
+    moments = rows.groupBy("upc").agg(
+        F.count(F.lit(1)).alias("weeks"), F.max("week").alias("trained_through_week"),
+        F.avg(p).alias("p"), F.avg(c).alias("c"), F.avg(u).alias("u"),
+        F.var_pop(p).alias("pp"), F.var_pop(c).alias("cc"), F.covar_pop(p, c).alias("pc"), F.covar_pop(p, u).alias("pu"), F.covar_pop(c, u).alias("cu"),
+        ((F.max(p) - F.min(p) >= LEAST_SPREAD) & (F.max(c) - F.min(c) >= LEAST_SPREAD)).alias("spread"))
+    told_apart = F.col("spread") & (F.col("pc") * F.col("pc") <= (1 - LEAST_SPREAD) * F.col("pp") * F.col("cc"))
+    divisor = F.when(told_apart, F.col("pp") * F.col("cc") - F.col("pc") * F.col("pc"))
+    fits = moments.withColumns({"price_coef": (F.col("pu") * F.col("cc") - F.col("cu") * F.col("pc")) / divisor,
+                                "change_coef": (F.col("cu") * F.col("pp") - F.col("pu") * F.col("pc")) / divisor})
+    fits = fits.withColumn("intercept", F.col("u") - F.col("price_coef") * F.col("p") - F.col("change_coef") * F.col("c"))
+    latest = models.groupBy("upc").agg(F.max("version").alias("latest"))
+    return fits.join(latest, "upc", "left").select(
+        "upc", (F.coalesce("latest", F.lit(0)) + 1).alias("version"), "trained_through_week", "weeks", "intercept", "price_coef", "change_coef")
+
+
+def as_saved_models(fits: DataFrame, models: DataFrame) -> DataFrame:
+    """Fits with coefficients in the columns of the table of ``models``, with ids above those in it."""
+    last = models.agg(F.coalesce(F.max("model_id"), F.lit(0)).alias("last"))
+    numbered = fits.where(F.col("intercept").isNotNull()).withColumns({"number": F.monotonically_increasing_id() + 1, "trained_at": F.current_timestamp()})
+    return numbered.join(F.broadcast(last)).withColumn("model_id", F.col("last") + F.col("number")).select(*models.columns)
+
+
+def model_accuracy(series: DataFrame, models: DataFrame) -> DataFrame:
+    """Errors of every model over the weeks in which it was in force, beside those of repeating the week before.
+
+    In force is a product's highest version among those trained on earlier weeks only. A product
+    has few models, so they travel as one array and no row is multiplied.
+    """
+    before = F.lag("units_sold").over(Window.partitionBy("upc").orderBy("week"))
+    rows = product_price_change(series).withColumn("previous_units", before).where(F.col("units_sold").isNotNull())
+    fields = ["version", "model_id", "trained_through_week", "intercept", "price_coef", "change_coef"]
+    known = models.groupBy("upc").agg(F.collect_list(F.struct(*fields)).alias("models"))
+    in_force = F.array_max(F.filter("models", lambda m: m.trained_through_week < F.col("week")))
+    rows = rows.join(known, "upc").withColumn("m", in_force).where(F.col("m").isNotNull()).select("*", "m.*")
+    error = linear_demand("unit_price", "price_change") - F.col("units_sold")
+    return rows.groupBy("model_id", "upc", "version").agg(
+        F.count(F.lit(1)).alias("weeks"), F.avg(F.col("units_sold").cast("double")).alias("mean_units"), F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"), F.avg(F.abs(F.col("previous_units") - F.col("units_sold")).cast("double")).alias("naive_mae"))
+
+
 def score_demand(series: DataFrame, models: DataFrame) -> DataFrame:
     """Predicted units of every product-week under the product's active model, never negative."""
     scored = product_price_change(series).join(models, "upc", "inner")

@@ -144,6 +144,19 @@ def backtest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.product_week_series(cleaned(spark, data_dir))
 
 
+def refit_demand_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit every product's linear model on its recorded weeks, and write the new versions beside the old ones."""
+    models = read_table(spark, data_dir, "demand_models")
+    fits = write_table(demand.refit_models(backtest_series(spark, data_dir), models), new_table_path(spark, "demand_fits", output_dir))
+    write_table(demand.as_saved_models(fits, models), new_table_path(spark, "demand_models", output_dir))
+    return fits
+
+
+def demand_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off every saved demand model was in the weeks in which it was in force."""
+    return demand.model_accuracy(backtest_series(spark, data_dir), read_table(spark, data_dir, "demand_models"))
+
+
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted units of every product-week under the product's active model."""
     return demand.score_demand(backtest_series(spark, data_dir), active_models(spark, data_dir))

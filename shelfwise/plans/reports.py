@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import profile, reports
+from shelfwise.operators import clean, price_bands, profile, promotions, reports
 from shelfwise.plans.panel import cleaned, dated
+from shelfwise.session import new_table_path, write_table
 from shelfwise.sources.tables import read_table
 
 NUMERIC_COLUMNS = ["store", "week", "upc", "unit_price", "unit_cost", "margin_pct",
@@ -104,3 +105,16 @@ def common_quantities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 def first_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` products in panel order (store, product, week)."""
     return reports.first_distinct(cleaned(spark, data_dir), "upc", "store", n)
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and dollar profit of every promotion in a store, and what goes beyond the product's usual sales there."""
+    panel = clean.pre_trim_panel(read_table(spark, data_dir, "movement"), read_table(spark, data_dir, "products"), promo_only=False)
+    return promotions.promotion_lift(panel)
+
+
+def trailing_price_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price bands of each brand over the trailing 52 weeks, from stored weekly summaries that new weeks only add to."""
+    panel = clean.pre_trim_panel(read_table(spark, data_dir, "movement"), read_table(spark, data_dir, "products"))
+    summaries = write_table(price_bands.weekly_summaries(panel), new_table_path(spark, "price_summaries", output_dir))
+    return price_bands.trailing_bands(summaries)

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.pricing import ACTION_GRID
-from shelfwise.operators import backtest, decisions, policy
-from shelfwise.plans import learning, panel, pricing
+from shelfwise.operators import backtest, clean, decisions, policy
+from shelfwise.plans import learning, panel, pricing, reports
 from shelfwise.sources.tables import MOVEMENT, read_table
 from shelfwise.streaming import store_week_sales as sws
 
@@ -210,3 +210,26 @@ def test_policy_jobs_agree(spark, sf0001):
     now = pricing.recommend_price(spark, sf0001).toPandas().set_index("upc")
     assert sorted(now.index) == sorted(profit.index) and now["change"].abs().max() <= 0.1 + 1e-12
     np.testing.assert_allclose(now["uplift"], now["pred_profit"] - now["historical_profit"])
+
+
+def test_trailing_price_bands_lie_within_their_rank_error(spark, sf001, scratch):
+    bands = reports.trailing_price_bands(spark, sf001, output_dir=f"{scratch}/bands").toPandas()
+    rows = clean.pre_trim_panel(read_table(spark, sf001, "movement"), read_table(spark, sf001, "products")).select("brand", "week", "unit_price").toPandas()
+    assert len(bands) == len(rows.drop_duplicates(["brand", "week"]))
+    for brand, own in rows.groupby("brand"):
+        for band in bands[bands.brand == brand].itertuples():
+            prices = np.sort(own.unit_price[own.week.between(band.week - 51, band.week)].to_numpy())
+            assert band.rows == len(prices)
+            found = [band.p01, band.p25, band.p50, band.p75, band.p99]
+            assert found == sorted(found)
+            for share, price in zip((0.01, 0.25, 0.5, 0.75, 0.99), found):
+                low, high = np.searchsorted(prices, price), np.searchsorted(prices, price, side="right")
+                assert high > low and low - share * len(prices) <= 1 + 0.001 * len(prices) >= share * len(prices) - high
+
+
+def test_refitted_models_are_saved_with_new_ids(spark, sf0001, scratch):
+    fits = pricing.refit_demand_models(spark, sf0001, output_dir=f"{scratch}/refit")
+    saved = spark.read.parquet(f"{scratch}/refit/demand_models/*")
+    old = read_table(spark, sf0001, "demand_models")
+    assert saved.schema == old.schema and saved.count() == fits.where("intercept is not null").count()
+    assert saved.join(old, "model_id").isEmpty() and saved.select("model_id").distinct().count() == saved.count()

@@ -16,7 +16,7 @@ ODD_CHECKED = [
     "clean_panel", "cleaning_rejects", "quarantine_movement", "enriched_panel", "lag_features",
     "rolling_features", "price_change_feature", "product_week_series", "latest_state", "backtest_rule",
     "uplift_by_product", "describe_categorical", "duplicate_count", "missing_profile", "weather_fill",
-    "stream_store_week_sales",
+    "stream_store_week_sales", "refit_demand_models", "demand_model_accuracy", "promotion_lift",
 ]
 
 
