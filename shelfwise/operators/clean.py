@@ -112,7 +112,7 @@ def cost_and_margin(df: DataFrame, clip=MARGIN_CLIP) -> DataFrame:
 
 def promo_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({
-        "promo_flag": F.col("sale").isNotNull().cast("int"),
+        "promo_flag": F.coalesce(has_deal(), F.lit(False)).cast("int"),
         "promo_code": F.coalesce(F.col("sale"), F.lit("")),
     })
 

@@ -164,11 +164,3 @@ def feature_vector(df: DataFrame, features=MODEL_FEATURES, width: int | None = N
         elif width < n:
             arr = F.slice(arr, 1, width)
     return df.withColumn(name, arr)
-
-
-def policy_observation(df: DataFrame, price: str = "current_price", prev_units: str = "prev_units",
-                       prev_change: str = "prev_change", name: str = "observation") -> DataFrame:
-    """The policy's 32-wide input: the 29 non-price features, then price, previous units and change."""
-    state = [c for c in MODEL_FEATURES if c not in ("unit_price", "price_change")]
-    cols = [finite_or_zero(F.col(c)) for c in state] + [finite_or_zero(F.col(c)) for c in (price, prev_units, prev_change)]
-    return df.withColumn(name, F.array(*cols))

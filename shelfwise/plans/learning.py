@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import clean, decisions, demand, features, policy
+from shelfwise.functions.columns import smallest_first
+from shelfwise.operators import action_values, clean, decisions, demand, features, learned_demand, policy
 from shelfwise.plans.panel import cleaned
+from shelfwise.plans.pricing import feature_rows
 from shelfwise.session import new_table_path, write_table
 from shelfwise.sources.tables import read_table, read_table_stream
 from shelfwise.streaming import store_week_sales as sws
@@ -108,3 +110,55 @@ def stream_store_week_sales(spark: SparkSession, data_dir: str, output_dir: str
     query = sws.start_store_week_sales(stream, f"{root}/log", f"{root}/checkpoint")
     query.awaitTermination()
     return sws.current_totals(spark, f"{root}/log")
+
+
+FEATURE_ROW = ["store", "upc", "week", "promo_flag", "units_sold", "unit_price", "unit_cost", "margin_pct"]
+
+
+def reprice_with_learned_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                last_train_week: int = features.TRAIN_LAST_WEEK) -> DataFrame:
+    """Learn demand from all sales of the early weeks, save the model, and find the best candidate price of every later sale."""
+    rows = features.feature_vector(feature_rows(spark, data_dir, promo_only=False)).select(*FEATURE_ROW, "features")
+    rows = write_table(rows, new_table_path(spark, "feature_rows", output_dir))
+    model = learned_demand.fit_feature_demand(rows.where(F.col("week") <= last_train_week))
+    model.write().save(new_table_path(spark, "feature_demand", output_dir))
+    return learned_demand.best_candidate_prices(rows.where(F.col("week") > last_train_week), model)
+
+
+def backtest_learned_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            last_train_week: int = features.TRAIN_LAST_WEEK) -> DataFrame:
+    """Walk the later weeks of every product at recorded prices, by the threshold rule and by the saved policy.
+
+    Demand is learned from the early weeks. A product's week is its row in the lowest-numbered store.
+    """
+    rows = features.feature_vector(feature_rows(spark, data_dir, complete_only=False)).select(*FEATURE_ROW, "complete", "features")
+    rows = write_table(rows, new_table_path(spark, "feature_rows", output_dir))
+    path = new_table_path(spark, "feature_demand", output_dir)
+    learned_demand.fit_feature_demand(rows.where((F.col("week") <= last_train_week) & F.col("complete"))).write().save(path)
+    first = F.struct(*smallest_first("store", "units_sold", "unit_price", "unit_cost", "margin_pct"))
+    walked = rows.where(F.col("week") > last_train_week).groupBy("upc", "week").agg(
+        F.min_by(F.struct("unit_price", "unit_cost", "units_sold", "features"), first).alias("r")).select("upc", "week", "r.*")
+    return learned_demand.compare_walks(walked, learned_demand.flat_trees(spark, path),
+                                        learned_demand.latest_policy(read_table(spark, data_dir, "price_policies")))
+
+
+def saved_policy_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next price of every product by the saved policy, from its latest week in the lowest-numbered store."""
+    rows = features.feature_vector(feature_rows(spark, data_dir, complete_only=False))
+    first = F.struct(-F.col("week"), *smallest_first("store", "units_sold", "unit_price", "unit_cost", "margin_pct"))
+    latest = rows.groupBy("upc").agg(F.min_by(F.struct("week", "store", "unit_price", "units_sold", "features"), first).alias("r")).select("upc", "r.*")
+    network = learned_demand.latest_policy(read_table(spark, data_dir, "price_policies"))
+    return learned_demand.next_prices(latest, network).select("upc", "week", "store", "unit_price", "change", "new_price")
+
+
+def fit_action_values(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      last_train_week: int = features.TRAIN_LAST_WEEK) -> DataFrame:
+    """Learn action values from runs that end early, save the model, and rate every action of the later runs."""
+    states = write_table(action_values.decision_states(_decisions(spark, data_dir)), new_table_path(spark, "decision_states", output_dir))
+    early = F.col("last_week") <= last_train_week
+    log = write_table(action_values.prepare_log(states.where(early)), new_table_path(spark, "decision_log", output_dir))
+    model = action_values.fit_action_values(log)
+    if model is None:
+        raise ValueError(f"no run with a reward ends by week {last_train_week}")
+    model.write().save(new_table_path(spark, "action_values", output_dir))
+    return action_values.rate_actions(states.where(~early), model)

@@ -15,13 +15,13 @@ from shelfwise.session import new_table_path, write_table
 from shelfwise.sources.tables import read_table
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned panel as a lazy plan over the raw tables."""
-    return clean.clean_panel(read_table(spark, data_dir, "movement"), read_table(spark, data_dir, "products"))
+def cleaned(spark: SparkSession, data_dir: str, promo_only: bool = True) -> DataFrame:
+    """The cleaned panel as a lazy plan over the raw tables; with ``promo_only`` off, sales without a deal stay too."""
+    return clean.clean_panel(read_table(spark, data_dir, "movement"), read_table(spark, data_dir, "products"), promo_only=promo_only)
 
 
-def dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.join_calendar(cleaned(spark, data_dir), read_table(spark, data_dir, "calendar"))
+def dated(spark: SparkSession, data_dir: str, promo_only: bool = True) -> DataFrame:
+    return enrich.join_calendar(cleaned(spark, data_dir, promo_only), read_table(spark, data_dir, "calendar"))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,9 +83,12 @@ def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key(features.impute_means(panel, train, IMPUTED_COLUMNS), *IMPUTED_COLUMNS)
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 31 model features on each enriched panel row, computed before incomplete rows drop."""
-    df = enrich.real_prices(dated(spark, data_dir), read_table(spark, data_dir, "cpi_responses"))
+def feature_rows(spark: SparkSession, data_dir: str, promo_only: bool = True, complete_only: bool = True) -> DataFrame:
+    """All 31 model features on each enriched panel row, computed before incomplete rows drop.
+
+    With ``promo_only`` off, sales without a deal count too; with ``complete_only`` off, incomplete rows stay.
+    """
+    df = enrich.real_prices(dated(spark, data_dir, promo_only), read_table(spark, data_dir, "cpi_responses"))
     df = enrich.join_weather(df, enrich.weekly_weather(read_table(spark, data_dir, "weather_daily")))
     df = features.lag_features(df)
     df = features.rolling_features(df)
@@ -101,9 +104,10 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(0),
     })
     # Left joins keep every panel row, so the training labels are those of the cleaned panel.
-    train = cleaned(spark, data_dir).filter(F.col("week") <= TRAIN_LAST_WEEK)
+    train = cleaned(spark, data_dir, promo_only).filter(F.col("week") <= TRAIN_LAST_WEEK)
     df = features.encode_categories(df, train, ["brand", "promo_code"])
-    return df.filter(F.col("price_real").isNotNull() & F.col("lag_units_1w").isNotNull())
+    complete = F.col("price_real").isNotNull() & F.col("lag_units_1w").isNotNull()
+    return df.filter(complete) if complete_only else df.withColumn("complete", complete)
 
 
 def model_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
