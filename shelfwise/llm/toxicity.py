@@ -3,8 +3,9 @@
 Five small transducers read a clause word by word: for whoever is addressed, negation, reported
 speech, insults and threats. Composed, they form a single machine that says how each insult or
 threat was meant: negated, quoted from others, or aimed at someone. Who is addressed may be named
-before or after it, so a match stays pending until the clause ends. Documents are scored on these
-matches, not on isolated words.
+before or after it, and so may whoever said it, so a match stays pending until the clause ends. A
+colon after a reporting verb doesn't end the clause, nor does what ends a sentence within quotation
+marks. Documents are scored on these matches, not on isolated words.
 
 The insult lexicon and the weight of each kind of match are learned from labelled texts.
 Threat verbs, pronouns, negations and reporting verbs are closed word classes and are listed.
@@ -25,15 +26,22 @@ from pyspark.sql import types as T
 from shelfwise.llm.tables import labelled_texts
 from shelfwise.llm.words import words_in, words_of
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(7)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, MARK, PAUSE, END = range(9)
 
 # Closed word classes in English, German, French and Spanish.
-THREATS = "kill hurt beat burn shoot stab destroy töten schlagen verbrennen tuer frapper matar golpear quemar"
+THREATS = """kill murder hurt beat burn shoot stab strangle punch smash crush attack destroy töten umbringen schlagen verprügeln
+verbrennen erschießen zerstören tuer frapper brûler étrangler écraser détruire matar golpear quemar disparar estrangular destruir"""
 TARGETS = "you your yourself they them he him she her du dich dein ihr euch tu toi vous ils tú usted ustedes ellos"
-NEGATIONS = "not never no isn aren wasn don kein keine nie niemals jamais aucun nunca jamás ningún"
-REPORTS = "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
-
-WORD_OR_BREAK = re.compile(r"[a-z0-9\x80-\U0010ffff]+|[.!?;:\n]")
+NEGATIONS = """not never no neither nor hardly nicht kein keine keinen keiner nie niemals kaum pas jamais aucun aucune guère nunca jamás
+ningún ninguna tampoco apenas"""
+REPORTS = """say says said tell tells told write writes wrote call calls called shout shouted yell yelled claim claims claimed quote quoted
+reply replied ask asked sagt sagte sagten schreibt schrieb nennt nannte rief behauptete fragte antwortete dit disait écrit écrivait appelé
+crié répondu demandé dice dijo dijeron escribe escribió llamó gritó respondió preguntó"""
+PAUSES = ", but sondern aber mais sino pero"
+
+# Contracted negations become words of their own; all quotation marks are alike.
+SPELLINGS = {"n't": " not", "n’t": " not", "“": '"', "”": '"', "„": '"', "«": '"', "»": '"'}
+WORD_OR_BREAK = re.compile(r"""[a-z0-9\x80-\U0010ffff]+|[.!?;:,"\n]""")
 FEATURES = 5  # plain, aimed, negated and quoted insults, threats aimed at someone
 
 
@@ -55,16 +63,18 @@ def addressing() -> Transducer:
     return Transducer("nobody", {("nobody", TARGET): "someone", ("someone", END): "nobody"}, {"someone": "aimed"})
 
 
-def negation(reach: int = 2) -> Transducer:
-    """A negation holds for the next ``reach`` words of its clause."""
-    moves = {(left, NEGATION): reach for left in range(reach + 1)} | {(left, END): 0 for left in range(reach + 1)}
+def negation(reach: int = 6) -> Transducer:
+    """A negation holds for the next ``reach`` words, up to a pause."""
+    moves = {(left, NEGATION): reach for left in range(reach + 1)} | {(left, stop): 0 for left in range(reach + 1) for stop in (PAUSE, END)}
     moves |= {(left, symbol): left - 1 for left in range(1, reach + 1) for symbol in (OTHER, TARGET, REPORT)}
     return Transducer(0, moves, {left: "negated" for left in range(1, reach + 1)})
 
 
 def reported_speech() -> Transducer:
-    """What follows a reporting verb in its clause is someone else's speech."""
-    return Transducer("own", {("own", REPORT): "others", ("others", END): "own"}, {"others": "quoted"})
+    """What follows a reporting verb in its clause is someone else's speech; so is a quotation that such a verb follows."""
+    moves = {("own", REPORT): "others", ("own", MARK): "open", ("open", MARK): "closed", ("closed", MARK): "open", ("closed", REPORT): "told"}
+    return Transducer("own", moves | {(state, END): "own" for state in ("others", "open", "closed", "told")},
+                      {"others": "quoted", "open": "open", "told": "told"})
 
 
 def pending(match: int, name: str) -> Transducer:
@@ -90,11 +100,13 @@ def compose(*machines: Transducer) -> tuple[np.ndarray, list[frozenset]]:
 
 def kind_at_once(told: frozenset) -> int | None:
     """Which feature a match counts for if that is known when it is read; None for one that stays pending."""
-    return 3 if "quoted" in told else 2 if "negated" in told else None
+    return 3 if "quoted" in told or "told" in told else 2 if "negated" in told else None
 
 
 def kinds_at_end(told: frozenset) -> list[tuple[int, int]]:
     """The symbols pending at the end of a clause, each with its feature; a threat at nobody counts for none."""
+    if "told" in told:
+        return [(symbol, 3) for symbol, name in ((INSULT, "insult"), (THREAT, "threat")) if name in told]
     aimed = "aimed" in told
     return ([(INSULT, 1 if aimed else 0)] if "insult" in told else []) + ([(THREAT, 4)] if "threat" in told and aimed else [])
 
@@ -105,13 +117,15 @@ class Grammar:
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
         self.symbols = {w: s for s, words in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS),
-                                              (THREAT, THREATS)) for w in words.split()}
-        self.symbols |= dict.fromkeys(insults, INSULT) | dict.fromkeys(".!?;:\n", END)
+                                              (THREAT, THREATS), (PAUSE, PAUSES)) for w in words.split()}
+        self.symbols |= dict.fromkeys(insults, INSULT) | dict.fromkeys(".!?;:\n", END) | {'"': MARK}
         self.hot = frozenset(w.encode() for w, s in self.symbols.items() if s in (INSULT, THREAT))
         table, tells = compose(addressing(), negation(), reported_speech(), pending(INSULT, "insult"), pending(THREAT, "threat"))
         self.table = table.tolist()
         self.at_once = [kind_at_once(told) for told in tells]
         self.at_end = [kinds_at_end(told) for told in tells]
+        # Signs that usually end a clause, but not in these states.
+        self.within = [":" if "quoted" in told else ".!?;:" if "open" in told else "" for told in tells]
 
     def features(self, text: str | None) -> np.ndarray:
         """Log-scaled weight of the matches of each kind in the whole text; zeros for a null or empty one."""
@@ -119,8 +133,11 @@ class Grammar:
         if self.hot.isdisjoint(words_of(text)):
             return found
         state, held = 0, {INSULT: 0.0, THREAT: 0.0}
-        for word in [*WORD_OR_BREAK.findall(text.lower()), "\n"]:
-            symbol = self.symbols.get(word, OTHER)
+        text = text.lower()
+        for spelling, plain in SPELLINGS.items():
+            text = text.replace(spelling, plain)
+        for word in [*WORD_OR_BREAK.findall(text), "\n"]:
+            symbol = OTHER if word in self.within[state] else self.symbols.get(word, OTHER)
             if symbol in held:
                 weight = self.insults.get(word, 1.0)
                 if (kind := self.at_once[state]) is None:

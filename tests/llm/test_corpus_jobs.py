@@ -201,6 +201,15 @@ def test_grammar_waits_for_whoever_is_addressed():
     assert kinds == [[4], [], [1], [0], [2], []]
 
 
+def test_grammar_knows_reported_speech_and_negation():
+    grammar = Grammar({"fool": 1.0})  # made-up lexicon and sentences
+    quoted = ["they said: you fool", 'he wrote: "you fool"', '"you fool", he said', "“You fool! Get out!” she shouted.", '"I will kill you", he said']
+    negated = ["he isn't a fool", "he is not such a big fool", "you can't be a fool", "she doesn't hurt you", "er ist nicht fool"]
+    aimed = ["not today, you fool", "you fool said nothing", 'you are a "fool"', "he was not tired but a fool", 'they left. "you fool"']
+    kinds = [{np.flatnonzero(grammar.features(t)).item() for t in texts} for texts in (quoted, negated, aimed)]
+    assert kinds == [{3}, {2}, {1}]
+
+
 @pytest.mark.parametrize("fit, label", [(fit_quality, "quality"), (fit_toxicity, "toxic")])
 def test_classifiers_learn_marks(spark, empty, fit, label):
     marked = lambda i: i % 3 == 0
