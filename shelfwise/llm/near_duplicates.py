@@ -4,8 +4,9 @@ A text is a bag: its shingles with their counts. BagMinHash draws, per shingle,
 over its weight: one process for the first occurrence and one for each further doubling, whose
 points count only if they fall below the shingle's weight. The earliest point per component is
 the signature; two signatures agree in a component with the probability of their weighted
-Jaccard similarity. Signatures are cut into bands, texts that share a band are candidates, and
-candidates are verified on their whole bags.
+Jaccard similarity. Signatures are cut into bands, and texts that share a band are candidates.
+Only then are the bags of candidates made from their texts. Two texts whose signatures are
+clearly too unlike need no further look; all others are verified on their whole bags.
 
 Groups are never expanded into pairs. Equal texts collapse first. Within a band's bucket each
 text is compared with one centre, for a few bands first and then for all: buckets whose texts
@@ -23,6 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.scratch import Scratch
@@ -34,7 +36,9 @@ COMPONENTS = BANDS * ROWS
 BLOCK, COLUMNS = 500, 4096  # texts per block and shingles counted at a time when families are compared
 FEW_BANDS = 4  # looked at first; they settle most large groups
 BASE = 0x9E3779B97F4A7C15
-SIGNED = "row bigint, doc_id bigint, key bigint, digest binary, bands array<bigint>, bag array<int>"
+ERRORS = 5  # signatures are too unlike if they differ by more standard errors than this from the threshold
+FEW_TEXTS = 1_000_000  # as many keys of wanted texts, a few dozen megabytes, go to where the texts are; beyond that the texts are dealt out
+SIGNED = "row bigint, doc_id bigint, key bigint, digest binary, size int, bands array<bigint>, sketch binary"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -103,35 +107,83 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return hashed.view(np.int64)
 
 
-def sign(text: str | None) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Digest of the words, band hashes, and the bag as sorted hashes in which repeats are numbered."""
+def digest_of(words: list[bytes]) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words))
+
+
+def sign(text: str | None) -> tuple[bytes, int, np.ndarray, bytes]:
+    """Digest of the words, size of the bag, band hashes, and 16 bits of each component of the signature."""
     words = words_of(text)
-    digest = xxhash.xxh3_128_digest(b" ".join(words))
     if not words:
-        return digest, np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
+        return digest_of(words), 0, np.empty(0, dtype=np.int64), b""
     items, counts = np.unique(shingle_hashes(words), return_counts=True)
-    bands = band_hashes(bag_minhash(items, counts))
-    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    units = mix(np.repeat(items, counts) + repeat.astype(np.uint64))
-    return digest, bands, np.unique((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
+    signature = bag_minhash(items, counts)
+    return digest_of(words), int(counts.sum()), band_hashes(signature), (mix(signature.view(np.uint64)) >> np.uint64(48)).astype(np.uint16).tobytes()
 
 
 def sign_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``row, doc_id, text`` to ``row, doc_id`` and the three parts of the signature; copies in a batch are signed once."""
+    """``row, doc_id, key, text`` to the columns ``SIGNED``; copies in a batch are signed once."""
     for batch in batches:
         texts = batch.pop("text").tolist()
         known = {t: sign(t) for t in dict.fromkeys(texts)}
-        batch["digest"], batch["bands"], batch["bag"] = zip(*(known[t] for t in texts))
+        batch["digest"], batch["size"], batch["bands"], batch["sketch"] = zip(*(known[t] for t in texts))
         yield batch
 
 
+def bag_of(text: str | None) -> np.ndarray:
+    """The bag of a text as sorted 32-bit hashes in which repeats are numbered, so that the overlap of two bags is that of two sets."""
+    items, counts = np.unique(shingle_hashes(words_of(text)), return_counts=True)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    units = mix(np.repeat(items, counts) + repeat.astype(np.uint64))
+    return np.unique((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
+def bags_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, sketch, bag`` of the texts whose ``key`` is among ``wanted`` (``key, node, sketch``)."""
+    def bagged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["bag"] = [bag_of(text) for text in batch.pop("text")]
+            yield batch
+
+    keys = wanted.select("key", "node")
+    found = documents.select("text", row_key().alias("key")).join(F.broadcast(keys) if keys.count() <= FEW_TEXTS else keys, "key")
+    bags = found.select("node", "text").mapInPandas(bagged, "node bigint, bag array<int>").groupBy("node").agg(F.first("bag").alias("bag"))
+    return bags.join(wanted.select("node", "sketch"), "node")
+
+
+def least_agreement(threshold: float) -> float:
+    """The share of equal components below which two texts are taken to be less similar than ``threshold``."""
+    return threshold - ERRORS * (threshold * (1 - threshold) / COMPONENTS) ** 0.5
+
+
+@F.pandas_udf(T.DoubleType())
+def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The share of components in which two sketches agree."""
+    if a.empty:
+        return pd.Series(dtype="float64")
+    x, y = (np.frombuffer(b"".join(side), dtype=np.uint16).reshape(len(side), -1) for side in (a, b))
+    return pd.Series((x == y).mean(axis=1))
+
+
 def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose whole bags have a weighted Jaccard similarity of at least ``threshold``."""
-    # Numbered repeats make the overlap of two bags that of two sets.
+    def both(pairs: DataFrame, column: str) -> DataFrame:
+        side = lambda name: bags.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
+
+    likely = both(pairs, "sketch").where(agreement("sketch_a", "sketch_b") >= least_agreement(threshold)).select("a", "b")
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
-    return (pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .where(shared >= threshold * (F.size("bag_a") + F.size("bag_b") - shared) - 1e-9).select("a", "b"))
+    return both(likely, "bag").where(shared >= threshold * (F.size("bag_a") + F.size("bag_b") - shared) - 1e-9).select("a", "b")
+
+
+def likely_members(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The rows ``band, node, root`` of a block whose sketch is like that of a text of another component."""
+    sketches = np.frombuffer(b"".join(block["sketch"]), dtype=np.uint16).reshape(len(block), -1)
+    equal = np.zeros((len(block), len(block)), dtype=np.int16)
+    for component in sketches.T:
+        equal += component[:, None] == component
+    roots = block["root"].to_numpy()
+    return block.loc[((equal >= least_agreement(threshold) * COMPONENTS) & (roots[:, None] != roots)).any(axis=1), ["band", "node", "root"]]
 
 
 def block_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -176,19 +228,26 @@ def links_to_centres(buckets: DataFrame, bags: DataFrame, threshold: float) -> D
     return similar(pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), bags, threshold)
 
 
+def dealt_in_blocks(buckets: DataFrame, bags: DataFrame, column: str) -> DataFrame:
+    """``buckets`` (``band, node, root``) with a ``column`` of ``bags``, grouped so that any two texts of a bucket meet in one group of bounded size."""
+    sizes = buckets.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    members = (buckets.join(sizes, "band").join(bags.select("node", column), "node")
+               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return members.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def links_within(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` between components from comparing all texts of each bucket (``band, node, root``).
 
-    Buckets of the same texts are looked at once. A bucket is dealt into blocks, and every two blocks meet in one task.
+    Buckets of the same texts are looked at once. Sketches are compared first; only the bags of
+    texts that are like one of another component are sent.
     """
     texts = buckets.groupBy("band").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    once = texts.groupBy("texts", "members").agg(F.min("band").alias("band")).select(
-        "band", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = (buckets.select("band", "node", "root").join(once, "band").join(bags, "node")
-               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (members.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-            .applyInPandas(lambda block: block_links(block, threshold), "a bigint, b bigint"))
+    once = texts.groupBy("texts", "members").agg(F.min("band").alias("band")).select("band")
+    likely = dealt_in_blocks(buckets.select("band", "node", "root").join(once, "band"), bags, "sketch").applyInPandas(
+        lambda block: likely_members(block, threshold), "band bigint, node bigint, root bigint").distinct()
+    return dealt_in_blocks(likely, bags, "bag").applyInPandas(lambda block: block_links(block, threshold), "a bigint, b bigint")
 
 
 def row_key():
@@ -207,14 +266,14 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
         documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", row_key().alias("key"))
         .mapInPandas(sign_all, SIGNED), "signatures")
     rows = scratch.write(signatures.select("row", "doc_id", "key", "digest"), "rows")
-    copies = scratch.write(rows.groupBy("digest").agg(F.min("row").alias("node")), "copies")
-    nodes = signatures.join(copies.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    buckets = nodes.select("node", F.size("bag").alias("n"), F.posexplode("bands").alias("number", "band"))
+    copies = scratch.write(signatures.groupBy("digest").agg(F.min(F.struct(F.col("row").alias("node"), "key", "size", "bands", "sketch")).alias("first"))
+                           .select("digest", "first.*"), "copies")
+    scratch.remove("signatures")
+    buckets = copies.select("node", F.col("size").alias("n"), F.posexplode("bands").alias("number", "band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
     buckets = scratch.write(buckets.join(shared, "band"), "buckets")
-    bags = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "bag")
-    bags = scratch.write(bags, "bags")
-    scratch.remove("signatures")
+    wanted = copies.select("key", "node", "sketch").join(buckets.select("node").distinct(), "node", "left_semi")
+    bags = scratch.write(bags_of(documents, wanted), "bags")
 
     def merged(found: DataFrame, roots: DataFrame | None) -> DataFrame:
         """Components after more links; earlier links only matter through their roots."""
