@@ -130,12 +130,13 @@ def edited_versions(documents: DataFrame, order: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     placed = documents.select("doc_id", text.alias("text"), document_key().alias("key")).join(order, "key")
     start = F.substring("text", F.lit(1), F.floor(F.col("previous_chars") / 4).cast("int"))
-    following = (placed.select(F.col("previous").alias("key"), start.alias("start"), digests(F.col("text")).alias("next"))
-                 .groupBy("key").agg(F.first("start").alias("start"), F.first("next").alias("next")))
+    # Both uses of ``placed`` take the same columns, the id included, so that texts are dealt out once for both.
+    following = (placed.select(F.col("previous").alias("key"), F.col("doc_id").alias("next_id"), start.alias("start"), digests(F.col("text")).alias("next"))
+                 .groupBy("key").agg(F.first("next_id").alias("next_id"), F.first("start").alias("start"), F.first("next").alias("next")))
     chars = F.char_length("text")
     own = placed.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies"))
     return own.join(following, "key").select(
-        "key", "doc_id", "copies", chars.cast("bigint").alias("n_chars"), digests(F.col("text")).alias("own"), "next",
+        "key", "doc_id", "next_id", "copies", chars.cast("bigint").alias("n_chars"), digests(F.col("text")).alias("own"), "next",
         F.concat(F.substring("text", F.lit(1), (chars - F.floor(chars / 4)).cast("int")), "start").alias("edited_text"))
 
 
@@ -148,7 +149,7 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     versions = edited_versions(documents, with_previous(documents)).withColumn("edited", digests(F.col("edited_text")))
     versions = write_table(versions.select(
-        "key", "doc_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "key", "doc_id", "next_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), "own", "edited", "next"),
         new_table_path(spark, "versions"))
     found = versions.agg(F.sum(F.size("own") + F.size("edited") + F.size("next"))).first()[0] or 0
@@ -170,5 +171,5 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
         return F.when(total == 0, 1.0).otherwise((total - apart) / F.nullif(total + apart, F.lit(0)))
     return (versions.alias("v").join(differing.alias("d"), "key", "left")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    likeness("edited").alias("near_edited"), likeness("next").alias("near_next"),
+                    likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), "next_id",
                     F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy"))
