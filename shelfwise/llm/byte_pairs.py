@@ -11,6 +11,8 @@ read as text, so a character that is spread over several tokens comes back whole
 from __future__ import annotations
 
 import base64
+import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 # Contractions, letters, digits and other signs with a space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PARTS = 300_000  # parts remembered by a task; beyond that it starts anew
+CHARACTERS = 1_000_000  # texts are split together up to about this length
 ENCODED = "ids binary, starts binary"
 
 
@@ -49,6 +52,19 @@ def tokenizer_of_ranks(ranks: bytes) -> Tokenizer:
     return tokenizer
 
 
+def grouped(texts: Iterator[str]) -> Iterator[list[str]]:
+    """The texts in lists of bounded length; a longer text is alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > CHARACTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 def places(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``first[k], first[k] + 1, ...``, ``sizes[k]`` of them for each k, in one array."""
     ends = np.cumsum(sizes)
@@ -95,6 +111,28 @@ class Encoder:
         return out
 
 
+def encoded_batches(batches: Iterator[pd.Series], tokenizer: Tokenizer) -> Iterator[pd.DataFrame]:
+    """``ids`` and ``starts`` of the texts, in frames of bounded size."""
+    # Spark's tasks already use all cores; further threads would only hold on to memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder = Encoder(tokenizer)
+    for batch in batches:
+        for texts in grouped(text or "" for text in batch):
+            found = encoder.encode_all(texts)
+            yield pd.DataFrame({"ids": [ids.astype("<u4").tobytes() for ids, _ in found], "starts": [starts.astype("<u4").tobytes() for _, starts in found]})
+
+
+def decoded_batches(batches: Iterator[pd.Series], tokenizer: Tokenizer) -> Iterator[pd.Series]:
+    """The bytes that encoded ids stand for."""
+    value = {sign: b for b, sign in enumerate(byte_characters())}
+    tokens = [bytes(value[sign] for sign in tokenizer.id_to_token(i) or "") for i in range(max(tokenizer.get_vocab().values()) + 1)]
+    data, sizes = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(token) for token in tokens])
+    first = np.cumsum(sizes) - sizes
+    for batch in batches:
+        numbers = (np.frombuffer(x or b"", dtype="<u4") for x in batch)
+        yield pd.Series([data[places(first[n], sizes[n])].tobytes() for n in numbers], dtype=object)
+
+
 def encode(text: Column, tokenizer: Tokenizer) -> Column:
     """``ids`` and ``starts`` of a text as binary columns of little-endian unsigned 32-bit numbers.
 
@@ -103,11 +141,7 @@ def encode(text: Column, tokenizer: Tokenizer) -> Column:
     """
     @F.pandas_udf(ENCODED)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
-        for batch in batches:
-            found = encoder.encode_all([text or "" for text in batch])
-            yield pd.DataFrame([[ids.astype("<u4").tobytes(), starts.astype("<u4").tobytes()] for ids, starts in found],
-                               columns=["ids", "starts"])
+        yield from encoded_batches(batches, tokenizer)
 
     return encoded(text)
 
@@ -116,12 +150,17 @@ def decode(ids: Column, tokenizer: Tokenizer) -> Column:
     """The bytes that encoded ``ids`` stand for; cast them to string for the text. Null ids give no bytes."""
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        value = {sign: b for b, sign in enumerate(byte_characters())}
-        tokens = [bytes(value[sign] for sign in tokenizer.id_to_token(i) or "") for i in range(max(tokenizer.get_vocab().values()) + 1)]
-        data, sizes = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(token) for token in tokens])
-        first = np.cumsum(sizes) - sizes
-        for batch in batches:
-            numbers = (np.frombuffer(x or b"", dtype="<u4") for x in batch)
-            yield pd.Series([data[places(first[n], sizes[n])].tobytes() for n in numbers], dtype=object)
+        yield from decoded_batches(batches, tokenizer)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, tokenizer: Tokenizer) -> Column:
+    """``ids`` and ``starts`` of a text, and the bytes that the ids decode to, in one pass: tells whether a vocabulary keeps a corpus whole."""
+    @F.pandas_udf(f"{ENCODED}, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        frames, ids = itertools.tee(encoded_batches(batches, tokenizer))
+        for frame, decoded in zip(frames, decoded_batches((frame["ids"] for frame in ids), tokenizer)):
+            yield frame.assign(decoded=decoded)
+
+    return both(text)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.byte_pairs import decode, encode, tokenizer_of_ranks
+from shelfwise.llm.byte_pairs import encode_and_decode, tokenizer_of_ranks
 from shelfwise.llm.decontaminate import find_leaks
 from shelfwise.llm.fingerprints import version_fingerprints
 from shelfwise.llm.mixing import mix_documents
@@ -96,9 +96,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as ranks:
         tokenizer = tokenizer_of_ranks(ranks.read())
-    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), tokenizer).alias("t"))
+    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), tokenizer).alias("t"))
     return tokens.select("doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("t.ids"), tokenizer), 256).alias("decoded_sha256"))
+                         F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:

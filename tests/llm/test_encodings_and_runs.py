@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shelfwise.llm.byte_pairs import SPLIT, decode, encode, tokenizer_of_ranks
+from shelfwise.llm.byte_pairs import SPLIT, decode, encode, encode_and_decode, tokenizer_of_ranks
 from shelfwise.llm.periodic_runs import COVER, EVERY, find_runs, periodic_runs
 from shelfwise.llm.vector_codes import encode_vectors, with_group_total
 
@@ -38,6 +38,8 @@ def test_tokens_match_another_library(spark, ranks):
         assert ids == other.encode_ordinary(text)
         assert starts == other.decode_with_offsets(ids)[1]
         assert bytes(row.back) == text.encode()
+    both = rows.select("n", encode_and_decode(F.col("text"), tokenizer).alias("t")).collect()
+    assert [(r.n, r.t.ids, r.t.starts, r.t.decoded) for r in both] == [(r.n, r.t.ids, r.t.starts, r.back) for r in found]
     assert rows.limit(0).select(encode(F.col("text"), tokenizer)).count() == 0
 
 
