@@ -75,6 +75,8 @@ def balanced_rates(cells: DataFrame, targets: dict[str, Column], tolerance: floa
         if (cells.agg(F.max("error")).first()[0] or 0.0) <= tolerance:
             break
         cells = cells.drop("error")
+    else:
+        raise RuntimeError("no rates were found that meet all targets")
     empty = reduce(lambda a, b: a | b, [t <= 0 for t in targets.values()])
     rate = F.when((F.col("size") > 0) & empty, 0.0).otherwise(F.round(F.exp("log_rate"), 9))
     return cells.withColumn("rate", rate).drop("log_rate", "error")

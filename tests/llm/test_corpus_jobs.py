@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_toxic
+from corpus_pipeline import drop_toxic, mix_sources
 from shelfwise.llm import fingerprints, near_duplicates, repeated_lines, token_counts, web_archive
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontaminate import drop_leaking, find_leaks
@@ -201,6 +201,14 @@ def test_grammar_waits_for_whoever_is_addressed():
     assert kinds == [[4], [], [1], [0], [2], []]
 
 
+def test_mix_keeps_columns_with_names_of_its_own(spark):
+    df = spark.createDataFrame([(i, f"{i} a b c", "xyz"[i % 3], i, -i, "p", 7) for i in range(60)],
+                               f"{DOCUMENTS}, copies int, words int, plan string, `copy` int")
+    got = mix_sources(spark, df, "")
+    assert got.columns == df.columns and got.schema.simpleString() == df.schema.simpleString()
+    assert got.count() > 60 and got.exceptAll(got.join(df, "doc_id", "left_semi")).isEmpty() and got.distinct().exceptAll(df).isEmpty()
+
+
 def test_grammar_knows_reported_speech_and_negation():
     grammar = Grammar({"fool": 1.0})  # made-up lexicon and sentences
     quoted = ["they said: you fool", 'he wrote: "you fool"', '"you fool", he said', "“You fool! Get out!” she shouted.", '"I will kill you", he said']
