@@ -41,9 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them: a row per copy."""
-    mixed = mix_documents(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Documents as often as the source mix takes them: a row per copy, with all columns as they were."""
+    used = ["doc_id", "source", "text"]
+    # Other columns travel in one, so that their names can't clash with those of the mix.
+    others = F.struct(F.lit(None).alias("_"), *[c for c in docs.columns if c not in used]).alias("others")
+    mixed = mix_documents(docs.select(*used, others)).where("copies > 0").select(*used, "others", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return mixed.select(*[c if c in used else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
