@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import new_table_path, write_table
+from shelfwise.llm.scratch import Scratch
 
 SIDES = ("edited", "next")
 ROWS = 3
 PEELS = 15  # each takes the lone digests of one row
 CHECKED = -1 << 16
 CUT_WORDS = 8  # a text is cut after one word in so many
-PIECE_DIGESTS = 200_000  # compared per task, so that their cells fit in memory
+TASK_CHARS = 1 << 24  # of text per task, so that the cells of its pieces fit in memory
 # A word with the white space after it; in an unbroken run of more than 32 characters, each character counts as a word.
 WORD = r"\S{1,32}(?!\S)\s*|\S|\s+"
 REPEATED = r"(?<!\S)(\S++\s++)(?=\1)"
@@ -68,23 +68,27 @@ def cell_rows(digest: Column, count: Column, width: Column, rows) -> list[Column
     return [F.struct(place_in(row, digest, width).alias("cell"), count.cast("bigint").alias("n"), digest.alias("x")) for row in rows]
 
 
-def difference_sizes(sets: DataFrame, growth: int) -> DataFrame:
-    """``key, side, differing, left`` for each row's digest sets ``own`` and those of each side.
+def compared(versions: DataFrame, growth: int) -> DataFrame:
+    """``versions`` with ``apart``, the digests in which a text differs from each side, and ``left``, the cells not resolved.
 
-    ``sets`` must be partitioned by ``key``, so that no step needs a shuffle. ``left`` counts the cells that could
-    not be resolved.
+    ``versions`` has a ``key``, unique and what the rows are partitioned by, so that no step needs a shuffle, and the
+    digest sets ``own`` and those of each side. Other columns pass through on a row of their own.
     """
     keys = ["key", "side", "width"]
+    about = F.struct(*[c for c in versions.columns if c != "key"])
     signed = lambda found, sign: F.transform(found, lambda d: F.struct(d.alias("d"), F.lit(sign).alias("sign")))
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.concat(signed(F.col("own"), 1), signed(F.col(side), -1)).alias("all"))
-                      for side in SIDES])
-    entries = (sets.select("key", F.explode(sides).alias("s")).select("key", "s.side", "s.all")
+    part = lambda side, entries, row: F.struct(F.lit(side).alias("side"), entries.alias("all"), row.alias("about"))
+    parts = [part(n, F.concat(signed(F.col("own"), 1), signed(F.col(side), -1)), F.lit(None)) for n, side in enumerate(SIDES)]
+    parts.append(part(len(SIDES), signed(F.array(F.lit(0).cast("bigint")), 0), about))
+    entries = (versions.select("key", F.explode(F.array(*parts)).alias("s")).select("key", "s.*")
                .withColumn("width", ((F.size("all") + 1) / 2 * growth + 3).cast("bigint"))
-               .select(*keys, F.explode("all").alias("e")))
-    cells = entries.select(*keys, F.explode(F.array(*cell_rows(F.col("e.d"), F.col("e.sign"), F.col("width"), range(ROWS)))).alias("c"))
+               .select(*keys, "about", F.explode("all").alias("e")))
+    passed = F.array(F.struct(F.lit(-1).cast("bigint").alias("cell"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("x")))
+    placed = F.array(*cell_rows(F.col("e.d"), F.col("e.sign"), F.col("width"), range(ROWS)))
+    cells = entries.select(*keys, "about", F.explode(F.when(F.col("side") == len(SIDES), passed).otherwise(placed)).alias("c"))
 
     def summed(cells: DataFrame) -> DataFrame:
-        return (cells.groupBy(*keys, F.col("c.cell").alias("cell")).agg(F.sum("c.n").alias("n"), F.bit_xor("c.x").alias("x"))
+        return (cells.groupBy(*keys, "about", F.col("c.cell").alias("cell")).agg(F.sum("c.n").alias("n"), F.bit_xor("c.x").alias("x"))
                 .where("cell < 0 or n != 0 or x != 0"))
 
     cells = summed(cells)
@@ -95,9 +99,11 @@ def difference_sizes(sets: DataFrame, growth: int) -> DataFrame:
         # The recovered digest leaves its other cells and is counted in cell -1.
         taken = F.array(*cell_rows(F.col("x"), -F.col("n"), F.col("width"), [r for r in range(ROWS) if r != row]),
                         F.struct(F.lit(-1).cast("bigint").alias("cell"), F.lit(1).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("x")))
-        cells = summed(cells.select(*keys, F.explode(F.when(lone, taken).otherwise(F.array(F.struct("cell", "n", "x")))).alias("c")))
-    return cells.groupBy("key", "side").agg(F.sum(F.when(F.col("cell") < 0, F.col("n")).otherwise(0)).alias("differing"),
-                                            F.sum(F.when(F.col("cell") >= 0, 1).otherwise(0)).alias("left"))
+        cells = summed(cells.select(*keys, "about", F.explode(F.when(lone, taken).otherwise(F.array(F.struct("cell", "n", "x")))).alias("c")))
+    apart = [F.coalesce(F.sum(F.when((F.col("side") == n) & (F.col("cell") < 0), F.col("n"))), F.lit(0)).alias(side) for n, side in enumerate(SIDES)]
+    return (cells.groupBy("key").agg(F.first("about", ignorenulls=True).alias("about"), F.struct(*apart).alias("apart"),
+                                     F.count(F.when(F.col("cell") >= 0, 1)).alias("left"))
+            .select("key", "about.*", "apart", "left"))
 
 
 def document_key() -> Column:
@@ -105,7 +111,7 @@ def document_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))
 
 
-def with_previous(documents: DataFrame) -> DataFrame:
+def with_previous(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """``key, previous, previous_chars``: each document's predecessor by ``doc_id`` (nulls last); the first follows the last.
 
     Ids are sorted by range; only each range's last document is looked at across ranges.
@@ -113,8 +119,7 @@ def with_previous(documents: DataFrame) -> DataFrame:
     ids = documents.select(F.col("doc_id").isNull().alias("none"), "doc_id", document_key().alias("key"),
                            F.char_length(F.coalesce("text", F.lit(""))).alias("chars")).distinct()
     place = ["none", "doc_id", "key"]
-    ranged = write_table(ids.repartitionByRange(*place).withColumn("part", F.spark_partition_id()),
-                         new_table_path(documents.sparkSession, "document_order"))
+    ranged = scratch.write(ids.repartitionByRange(*place).withColumn("part", F.spark_partition_id()), "document_order")
     last = F.max(F.struct(*place, "chars"))
     parts = Window.orderBy("part")
     ends = ranged.groupBy("part").agg(last.alias("end")).select("part", F.coalesce(
@@ -126,17 +131,23 @@ def with_previous(documents: DataFrame) -> DataFrame:
 
 
 def edited_versions(documents: DataFrame, order: DataFrame) -> DataFrame:
-    """Each document with its edited text and the digests of the next one: the last quarter gives way to the next one's start."""
+    """Each document with its edited text and the digests of the next one: the last quarter gives way to the next one's start.
+
+    Rows are partitioned by ``key``.
+    """
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, (order.agg(F.sum("previous_chars")).first()[0] or 0) // TASK_CHARS + 1)
     text = F.coalesce("text", F.lit(""))
-    placed = documents.select("doc_id", text.alias("text"), document_key().alias("key")).join(order, "key")
+    # Each text is cut once, before it is dealt out; its digests serve as its own and as its predecessor's next.
+    placed = (documents.select("doc_id", text.alias("text"), document_key().alias("key"), digests(F.col("text")).alias("own"))
+              .repartition(tasks, "key").join(order, "key"))
     start = F.substring("text", F.lit(1), F.floor(F.col("previous_chars") / 4).cast("int"))
     # Both uses of ``placed`` take the same columns, the id included, so that texts are dealt out once for both.
-    following = (placed.select(F.col("previous").alias("key"), F.col("doc_id").alias("next_id"), start.alias("start"), digests(F.col("text")).alias("next"))
-                 .groupBy("key").agg(F.first("next_id").alias("next_id"), F.first("start").alias("start"), F.first("next").alias("next")))
+    following = (placed.select(F.col("previous").alias("key"), F.col("doc_id").alias("next_id"), start.alias("start"), F.col("own").alias("next"))
+                 .repartition(tasks, "key").groupBy("key").agg(F.first("next_id").alias("next_id"), F.first("start").alias("start"), F.first("next").alias("next")))
     chars = F.char_length("text")
-    own = placed.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies"))
+    own = placed.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.first("own").alias("own"), F.count("*").alias("copies"))
     return own.join(following, "key").select(
-        "key", "doc_id", "next_id", "copies", chars.cast("bigint").alias("n_chars"), digests(F.col("text")).alias("own"), "next",
+        "key", "doc_id", "next_id", "copies", chars.cast("bigint").alias("n_chars"), "own", "next",
         F.concat(F.substring("text", F.lit(1), (chars - F.floor(chars / 4)).cast("int")), "start").alias("edited_text"))
 
 
@@ -146,30 +157,30 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
     Likeness is the share of common pieces among all pieces of both texts, 1 for two texts without pieces. Null
     texts count as empty. Rows equal in ``doc_id`` and text are one document when neighbours are sought, and each gets a row.
     """
-    spark = documents.sparkSession
-    versions = edited_versions(documents, with_previous(documents)).withColumn("edited", digests(F.col("edited_text")))
-    versions = write_table(versions.select(
+    scratch = Scratch(documents.sparkSession)
+    versions = edited_versions(documents, with_previous(documents, scratch)).withColumn("edited", digests(F.col("edited_text")))
+    open_ = versions.select(
         "key", "doc_id", "next_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), "own", "edited", "next"),
-        new_table_path(spark, "versions"))
-    found = versions.agg(F.sum(F.size("own") + F.size("edited") + F.size("next"))).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, found // PIECE_DIGESTS + 1)
-    open_, growth, solved = versions.select("key", "own", *SIDES), 1, None
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), "own", *SIDES)
+    sets, growth, solved = ["own", *SIDES], 1, None
     while True:
-        sizes = write_table(difference_sizes(open_.repartition(tasks, "key"), growth), new_table_path(spark, "differences"))
-        done = sizes.where("left = 0")
+        found = compared(open_, growth)
+        # Digest sets are kept only where they are compared again.
+        sizes = [F.size(name).alias(f"{name}_size") for name in sets]
+        found = scratch.write(found.select(*[c for c in found.columns if c not in sets], *sizes,
+                                           *[F.when(F.col("left") > 0, F.col(name)).alias(name) for name in sets]), f"compared_{growth}")
+        done = found.where("left = 0").drop(*sets)
         solved = done if solved is None else solved.union(done)
-        failed = sizes.where("left > 0").select("key", "side")
+        failed = found.where("left > 0")
         if failed.isEmpty():
             break
         growth *= 2
-        open_ = versions.select("key", "own", *SIDES).join(failed.select("key").distinct(), "key", "left_semi")
-    differing = solved.groupBy("key").pivot("side", list(SIDES)).agg(F.min("differing"))
-    both = lambda side: F.size("own") + F.size(f"v.{side}")
+        open_ = failed.drop("apart", "left", *[f"{name}_size" for name in sets]).repartition("key")
+    scratch.remove("document_order")
+
     def likeness(side: str) -> Column:
-        total, apart = both(side), F.coalesce(F.col(f"d.{side}"), F.lit(0))
+        total, apart = F.col("own_size") + F.col(f"{side}_size"), F.col("apart")[side]
         return F.when(total == 0, 1.0).otherwise((total - apart) / F.nullif(total + apart, F.lit(0)))
-    return (versions.alias("v").join(differing.alias("d"), "key", "left")
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), "next_id",
-                    F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy"))
+    return solved.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), "next_id",
+                         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
