@@ -14,6 +14,8 @@ of any length costs memory in proportion to its pieces.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ PEELS = 15  # each takes the lone digests of one row
 CHECKED = -1 << 16
 CUT_WORDS = 8  # a text is cut after one word in so many
 TASK_CHARS = 1 << 24  # of text per task, so that the cells of its pieces fit in memory
+RUN_CHARS = TASK_CHARS // 4  # of text per run of neighbouring documents
 # A word with the white space after it; in an unbroken run of more than 32 characters, each character counts as a word.
 WORD = r"\S{1,32}(?!\S)\s*|\S|\s+"
 REPEATED = r"(?<!\S)(\S++\s++)(?=\1)"
@@ -71,16 +74,16 @@ def cell_rows(digest: Column, count: Column, width: Column, rows) -> list[Column
 def compared(versions: DataFrame, growth: int) -> DataFrame:
     """``versions`` with ``apart``, the digests in which a text differs from each side, and ``left``, the cells not resolved.
 
-    ``versions`` has a ``key``, unique and what the rows are partitioned by, so that no step needs a shuffle, and the
-    digest sets ``own`` and those of each side. Other columns pass through on a row of their own.
+    ``versions`` has a ``run`` and a ``key``, unique together and what the rows are partitioned by, so that no step needs
+    a shuffle, and the digest sets ``own`` and those of each side. Other columns pass through on a row of their own.
     """
-    keys = ["key", "side", "width"]
-    about = F.struct(*[c for c in versions.columns if c != "key"])
+    keys = ["run", "key", "side", "width"]
+    about = F.struct(*[c for c in versions.columns if c not in ("run", "key")])
     signed = lambda found, sign: F.transform(found, lambda d: F.struct(d.alias("d"), F.lit(sign).alias("sign")))
     part = lambda side, entries, row: F.struct(F.lit(side).alias("side"), entries.alias("all"), row.alias("about"))
     parts = [part(n, F.concat(signed(F.col("own"), 1), signed(F.col(side), -1)), F.lit(None)) for n, side in enumerate(SIDES)]
     parts.append(part(len(SIDES), signed(F.array(F.lit(0).cast("bigint")), 0), about))
-    entries = (versions.select("key", F.explode(F.array(*parts)).alias("s")).select("key", "s.*")
+    entries = (versions.select("run", "key", F.explode(F.array(*parts)).alias("s")).select("run", "key", "s.*")
                .withColumn("width", ((F.size("all") + 1) / 2 * growth + 3).cast("bigint"))
                .select(*keys, "about", F.explode("all").alias("e")))
     passed = F.array(F.struct(F.lit(-1).cast("bigint").alias("cell"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("x")))
@@ -101,54 +104,61 @@ def compared(versions: DataFrame, growth: int) -> DataFrame:
                         F.struct(F.lit(-1).cast("bigint").alias("cell"), F.lit(1).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("x")))
         cells = summed(cells.select(*keys, "about", F.explode(F.when(lone, taken).otherwise(F.array(F.struct("cell", "n", "x")))).alias("c")))
     apart = [F.coalesce(F.sum(F.when((F.col("side") == n) & (F.col("cell") < 0), F.col("n"))), F.lit(0)).alias(side) for n, side in enumerate(SIDES)]
-    return (cells.groupBy("key").agg(F.first("about", ignorenulls=True).alias("about"), F.struct(*apart).alias("apart"),
+    return (cells.groupBy("run", "key").agg(F.first("about", ignorenulls=True).alias("about"), F.struct(*apart).alias("apart"),
                                      F.count(F.when(F.col("cell") >= 0, 1)).alias("left"))
-            .select("key", "about.*", "apart", "left"))
+            .select("run", "key", "about.*", "apart", "left"))
 
 
-def document_key() -> Column:
-    """Identifies a document by id and text; equal rows are one document."""
-    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))
+def place() -> Column:
+    """A document's place among all: by id, nulls last, then by a digest of id and text; equal rows are one document."""
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))
+    return F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", key.alias("key"))
 
 
-def with_previous(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """``key, previous, previous_chars``: each document's predecessor by ``doc_id`` (nulls last); the first follows the last.
+def run_starts(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """One row with ``starts``, the first places of runs of neighbouring documents, in blocks, and the characters of all texts.
 
-    Ids are sorted by range; only each range's last document is looked at across ranges.
+    A run holds about ``RUN_CHARS`` of text. Only ids and digests are sorted, never texts.
     """
-    ids = documents.select(F.col("doc_id").isNull().alias("none"), "doc_id", document_key().alias("key"),
-                           F.char_length(F.coalesce("text", F.lit(""))).alias("chars")).distinct()
-    place = ["none", "doc_id", "key"]
-    ranged = scratch.write(ids.repartitionByRange(*place).withColumn("part", F.spark_partition_id()), "document_order")
-    last = F.max(F.struct(*place, "chars"))
-    parts = Window.orderBy("part")
-    ends = ranged.groupBy("part").agg(last.alias("end")).select("part", F.coalesce(
-        F.lag("end").over(parts), F.last("end").over(parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("end"))
-    inside = Window.partitionBy("part").orderBy(*place)
-    return ranged.join(F.broadcast(ends), "part").select(
-        "key", F.coalesce(F.lag("key").over(inside), "end.key").alias("previous"),
-        F.coalesce(F.lag("chars").over(inside), "end.chars").alias("previous_chars"))
-
-
-def edited_versions(documents: DataFrame, order: DataFrame) -> DataFrame:
+    ids = scratch.write(documents.select(place().alias("place"), F.char_length(F.coalesce("text", F.lit(""))).alias("chars")), "document_ids")
+    chars = ids.agg(F.sum("chars")).first()[0] or 0
+    runs = chars // RUN_CHARS + 1
+    ranged = ids.select("place.*").repartitionByRange(runs, "none", "doc_id", "key").groupBy(F.spark_partition_id().alias("part"))
+    firsts = ranged.agg(F.min(F.struct("none", "doc_id", "key")).alias("first")).agg(F.sort_array(F.collect_list("first")).alias("firsts"))
+    block = F.lit(math.isqrt(runs) + 1)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("firsts") - 1) / block).cast("int")), lambda i: F.slice("firsts", i * block + 1, block))
+    starts = firsts.where(F.size("firsts") > 0).select(blocks.alias("starts"), F.size("firsts").alias("runs"), block.alias("block"))
+    return scratch.write(starts, "run_starts"), chars
+
+
+def edited_versions(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document with its edited text and the digests of the next one: the last quarter gives way to the next one's start.
 
-    Rows are partitioned by ``key``.
+    The next document is that after it by ``doc_id`` (nulls last); after the last comes the first. Texts are dealt out
+    once, by runs of neighbours, and the first document of a run goes along with the run before as well. Rows are
+    partitioned by ``run``.
     """
-    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, (order.agg(F.sum("previous_chars")).first()[0] or 0) // TASK_CHARS + 1)
-    text = F.coalesce("text", F.lit(""))
-    # Each text is cut once, before it is dealt out; its digests serve as its own and as its predecessor's next.
-    placed = (documents.select("doc_id", text.alias("text"), document_key().alias("key"), digests(F.col("text")).alias("own"))
-              .repartition(tasks, "key").join(order, "key"))
-    start = F.substring("text", F.lit(1), F.floor(F.col("previous_chars") / 4).cast("int"))
-    # Both uses of ``placed`` take the same columns, the id included, so that texts are dealt out once for both.
-    following = (placed.select(F.col("previous").alias("key"), F.col("doc_id").alias("next_id"), start.alias("start"), F.col("own").alias("next"))
-                 .repartition(tasks, "key").groupBy("key").agg(F.first("next_id").alias("next_id"), F.first("start").alias("start"), F.first("next").alias("next")))
+    starts, total = run_starts(documents, scratch)
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, total // TASK_CHARS + 1)
+    placed = documents.select(F.coalesce("text", F.lit("")).alias("text"), place().alias("place")).join(F.broadcast(starts))
+    # The block is found by its first start, then the run within the block.
+    placed = placed.withColumn("at", F.size(F.filter("starts", lambda block: block[0] <= F.col("place"))) - 1)
+    placed = placed.withColumn("within", F.filter(F.col("starts")[F.col("at")], lambda start: start <= F.col("place")))
+    run = F.col("at") * F.col("block") + F.size("within") - 1
+    home = F.struct(run.alias("run"), F.lit(False).alias("guest"))
+    before = F.struct(F.pmod(run - 1, F.col("runs")).alias("run"), F.lit(True).alias("guest"))
+    starting = F.element_at("within", -1) == F.col("place")
+    placed = (placed.select("text", "place.*", F.explode(F.when(starting, F.array(home, before)).otherwise(F.array(home))).alias("to"))
+              .select("to.*", "none", "doc_id", "key", "text").repartition(tasks, "run"))
+    order = ["guest", "none", "doc_id", "key"]
+    own = placed.groupBy("run", *order).agg(F.first("text").alias("text"), F.count("*").alias("copies")).withColumn("own", digests(F.col("text")))
+    neighbours = Window.partitionBy("run").orderBy(*order)
+    both = own.withColumns({"next_id": F.lead("doc_id").over(neighbours), "next_text": F.lead("text").over(neighbours),
+                            "next": F.lead("own").over(neighbours)}).where(~F.col("guest"))
     chars = F.char_length("text")
-    own = placed.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.first("own").alias("own"), F.count("*").alias("copies"))
-    return own.join(following, "key").select(
-        "key", "doc_id", "next_id", "copies", chars.cast("bigint").alias("n_chars"), "own", "next",
-        F.concat(F.substring("text", F.lit(1), (chars - F.floor(chars / 4)).cast("int")), "start").alias("edited_text"))
+    quarter = F.floor(chars / 4).cast("int")
+    return both.select("run", "key", "doc_id", "next_id", "copies", chars.cast("bigint").alias("n_chars"), "own", "next",
+                       F.concat(F.substring("text", F.lit(1), chars - quarter), F.substring("next_text", F.lit(1), quarter)).alias("edited_text"))
 
 
 def version_fingerprints(documents: DataFrame) -> DataFrame:
@@ -158,9 +168,9 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
     texts count as empty. Rows equal in ``doc_id`` and text are one document when neighbours are sought, and each gets a row.
     """
     scratch = Scratch(documents.sparkSession)
-    versions = edited_versions(documents, with_previous(documents, scratch)).withColumn("edited", digests(F.col("edited_text")))
+    versions = edited_versions(documents, scratch).withColumn("edited", digests(F.col("edited_text")))
     open_ = versions.select(
-        "key", "doc_id", "next_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "run", "key", "doc_id", "next_id", "copies", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), "own", *SIDES)
     sets, growth, solved = ["own", *SIDES], 1, None
     while True:
@@ -175,8 +185,8 @@ def version_fingerprints(documents: DataFrame) -> DataFrame:
         if failed.isEmpty():
             break
         growth *= 2
-        open_ = failed.drop("apart", "left", *[f"{name}_size" for name in sets]).repartition("key")
-    scratch.remove("document_order")
+        open_ = failed.drop("apart", "left", *[f"{name}_size" for name in sets]).repartition("run", "key")
+    scratch.remove("document_ids", "run_starts")
 
     def likeness(side: str) -> Column:
         total, apart = F.col("own_size") + F.col(f"{side}_size"), F.col("apart")[side]

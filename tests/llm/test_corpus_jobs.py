@@ -17,6 +17,7 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontaminate import drop_leaking, find_leaks
 from shelfwise.llm.mixing import mix_documents
 from shelfwise.llm.quality import fit_quality
+from shelfwise.llm.scratch import Scratch
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.shared_files import write_whole
 from shelfwise.llm.toxicity import Grammar, fit_toxicity
@@ -62,7 +63,8 @@ def test_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
     base = prose(1, 300)
     texts = [" ".join([*base[:k], "edit", *base[k + 1:]]) for k in range(40, 70)] + [" ".join(prose(2, 300))]
-    bags = spark.createDataFrame([(i, near_duplicates.sign(t)[2].tolist()) for i, t in enumerate(texts)], "node bigint, bag array<int>")
+    bags = spark.createDataFrame([(i, near_duplicates.sign(t)[3], near_duplicates.bag_of(t).tolist()) for i, t in enumerate(texts)],
+                                 "node bigint, sketch binary, bag array<int>")
     buckets = bags.select(F.explode(F.array(F.lit(7), F.lit(8))).alias("band"), "node", F.col("node").alias("root"))
     links = near_duplicates.links_within(buckets, bags, 0.8).collect()
     assert {(r.a, r.b) for r in links} == {(a, b) for a in range(30) for b in range(a)}
@@ -176,6 +178,21 @@ def test_fingerprints_know_edited_texts_without_sentences(spark):
     assert got[0] > 0.4 and (got > 0).all()
 
 
+def test_next_documents_are_found_across_runs(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RUN_CHARS", 100)
+    texts = {i * 7 - 50: " ".join(prose(i, 4 + i % 5)) for i in range(40)}
+    df = spark.createDataFrame([(i, t, "a") for i, t in texts.items()], DOCUMENTS).repartition(5)
+    versions = fingerprints.edited_versions(df, Scratch(spark))
+    # Texts are dealt out once, by run.
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r.doc_id: r for r in versions.collect()}
+    ids = sorted(texts)
+    assert len(got) == 40 and len({r.run for r in got.values()}) > 5
+    for i, after in zip(ids, ids[1:] + ids[:1]):
+        quarter = len(texts[i]) // 4
+        assert (got[i].next_id, got[i].edited_text) == (after, texts[i][:len(texts[i]) - quarter] + texts[after][:quarter])
+
+
 @pytest.mark.parametrize("block", [1, 3, 100])
 def test_token_counts_across_blocks(spark, scratch, block):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 0], "b": [0, 1, 2], "c": [3, 4, 5, 6], "d": []}
