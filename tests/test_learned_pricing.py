@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from shelfwise.operators import action_values, learned_demand
+from shelfwise.operators import action_values, features, learned_demand
 from shelfwise.operators.features import MODEL_FEATURES
 from shelfwise.plans import learning, panel, pricing
-from shelfwise.sources.tables import PRICE_DECISIONS, read_table
+from shelfwise.sources.tables import PRICE_DECISIONS, SCHEMAS, read_table
 
 
 def assert_beats_training_means(found: pd.DataFrame, sales: pd.DataFrame) -> None:
@@ -124,3 +125,12 @@ def test_action_values_of_later_runs(spark, sf001, scratch):
     remaining = np.array(remaining)
     known = ~np.isnan(remaining)
     assert np.corrcoef(steps.q[known], remaining[known])[0, 1] > 0.4
+
+
+def test_rows_are_dealt_out_before_features_widen_them(spark, scratch):
+    for name in ("movement", "products", "calendar", "cpi_responses", "weather_daily"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/bare/{name}.parquet")
+    rows = features.feature_vector(pricing.feature_rows(spark, f"{scratch}/bare", promo_only=False)).select(*learning.FEATURE_ROW, "features")
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    dealt = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\((?:store|upc)#", plan)
+    assert len(dealt) == 2 and max(map(int, dealt)) < 20
