@@ -175,12 +175,14 @@ def missing_map(df: DataFrame, by: str = "week") -> DataFrame:
 
 
 def duplicate_count(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows repeating an earlier row in every column, and rows repeating a key (nulls equal)."""
-    full = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1).alias("duplicates"))
-    keyed = df.groupBy(*keys).count().agg(F.sum(F.col("count") - 1).alias("key_repeats"))
-    return full.crossJoin(keyed).select(
-        F.coalesce("duplicates", F.lit(0)).cast("long").alias("duplicates"),
-        F.coalesce("key_repeats", F.lit(0)).cast("long").alias("key_repeats"))
+    """Rows repeating an earlier row in every column, and rows repeating a key (nulls equal).
+
+    Rows are dealt out once, by key: equal rows have equal keys, so both counts come from the same tasks.
+    """
+    different = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    keyed = different.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_different"))
+    return keyed.agg(F.coalesce(F.sum(F.col("_rows") - F.col("_different")), F.lit(0)).cast("long").alias("duplicates"),
+                     F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("long").alias("key_repeats"))
 
 
 def unpivot_measures(df: DataFrame, measures: dict[str, Column]) -> DataFrame:

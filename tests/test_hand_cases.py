@@ -234,3 +234,15 @@ def test_shared_folder_is_required_on_a_cluster(spark, monkeypatch):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"), conf=spark.conf)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_root(cluster)
+
+
+def shuffles(df) -> int:
+    """Times the plan deals rows out by key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_duplicates_are_counted_in_one_shuffle(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 5), (1, None, 3, 4), (1, None, 3, None)], "store long, upc long, week long, move long")
+    counted = profile.duplicate_count(df, ["store", "upc", "week"])
+    assert shuffles(counted) == 1
+    assert tuple(counted.first()) == (1, 3)
