@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from shelfwise.operators import action_values, features, learned_demand
+from shelfwise.operators import action_values, demand, features, learned_demand
 from shelfwise.operators.features import MODEL_FEATURES
 from shelfwise.plans import learning, panel, pricing
 from shelfwise.sources.tables import PRICE_DECISIONS, SCHEMAS, read_table
@@ -134,3 +134,20 @@ def test_rows_are_dealt_out_before_features_widen_them(spark, scratch):
     plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     dealt = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\((?:store|upc)#", plan)
     assert len(dealt) == 2 and max(map(int, dealt)) < 20
+
+
+def test_no_task_holds_many_training_rows(spark, scratch, monkeypatch):
+    # Made-up sales of one product: five stores, a deal in each of 320 weeks.
+    sales = [(store, 1, week, week % 9 + store, 1, 1.0 + week % 3, "B", 20.0, 1) for store in range(5) for week in range(1, 321)]
+    spark.createDataFrame(sales, SCHEMAS["movement"]).write.parquet(f"{scratch}/deals/movement.parquet")
+    spark.createDataFrame([(1, 1, "PEPSI COLA", "12 OZ", 1)], SCHEMAS["products"]).write.parquet(f"{scratch}/deals/products.parquet")
+    held, fit = [], demand.fit_demand
+
+    def watched(train):
+        held.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(train)
+
+    monkeypatch.setattr(learning, "PART_ROWS", 100)
+    monkeypatch.setattr(demand, "fit_demand", watched)
+    found = learning.fit_demand_model(spark, f"{scratch}/deals", output_dir=f"{scratch}/parts")
+    assert sum(held) == 5 * 300 and max(held) <= 200 and found.count() == 5 * 20
