@@ -127,15 +127,38 @@ def test_action_values_of_later_runs(spark, sf001, scratch):
     assert np.corrcoef(steps.q[known], remaining[known])[0, 1] > 0.4
 
 
-def test_rows_are_dealt_out_before_features_widen_them(spark, scratch):
+@pytest.fixture(scope="module")
+def bare(spark, scratch):
     for name in ("movement", "products", "calendar", "cpi_responses", "weather_daily"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/bare/{name}.parquet")
-    rows = features.feature_vector(pricing.feature_rows(spark, f"{scratch}/bare", promo_only=False)).select(*learning.FEATURE_ROW, "features")
+    return f"{scratch}/bare"
+
+
+def test_rows_are_dealt_out_before_features_widen_them(spark, bare):
+    rows = features.feature_vector(pricing.feature_rows(spark, bare, promo_only=False)).select(*learning.FEATURE_ROW, "features")
     plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     dealt = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\((?:store|upc)#", plan)
     assert len(dealt) == 2 and max(map(int, dealt)) < 20
 
 
+def test_feature_code_is_small_enough_to_be_compiled(spark, bare):
+    # Java only interprets methods of more than 8000 bytes, which takes several times as long.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for promo_only in (True, False):
+            rows = features.feature_vector(pricing.feature_rows(spark, bare, promo_only, complete_only=False)).select(*learning.FEATURE_ROW, "complete", "features")
+            code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_features_without_a_finite_value_are_zero(spark):
+    values = [None, float("nan"), float("inf"), -float("inf"), -2.5, 1e308]
+    rows = spark.createDataFrame([(values,)], "v array<double>").select(F.explode("v").alias("v"))
+    assert [r[0] for r in rows.select(features.finite_or_zero(F.col("v"))).collect()] == [0.0, 0.0, 0.0, 0.0, -2.5, 1e308]
+
+
 def test_no_task_holds_many_training_rows(spark, scratch, monkeypatch):
     # Made-up sales of one product: five stores, a deal in each of 320 weeks.
     sales = [(store, 1, week, week % 9 + store, 1, 1.0 + week % 3, "B", 20.0, 1) for store in range(5) for week in range(1, 321)]
